@@ -94,10 +94,11 @@ def top_queries(query_stats: DataFrame, sql_texts: DataFrame, databases: DataFra
 STATEMENT_REGEX = r"(<StmtSimple\b[^>]*?/>|<StmtSimple\b[^>]*?[^/]>[\s\S]*?</StmtSimple>)"
 
 STATEMENT_SCHEMA = (
-    "_StatementText STRING, "
-    "QueryPlan STRUCT<MissingIndexes: STRUCT<MissingIndexGroup: ARRAY<STRUCT<"
-    "_Impact: DOUBLE, MissingIndex: ARRAY<STRUCT<_Database: STRING, _Schema: STRING, _Table: STRING, "
-    "ColumnGroup: ARRAY<STRUCT<_Usage: STRING, Column: ARRAY<STRUCT<_Name: STRING>>>>>>>>>>>"
+    "`_StatementText` STRING, "
+    "`QueryPlan` STRUCT<`MissingIndexes`: STRUCT<`MissingIndexGroup`: ARRAY<STRUCT<"
+    "`_Impact`: DOUBLE, `MissingIndex`: ARRAY<STRUCT<`_Database`: STRING, `_Schema`: STRING, "
+    "`_Table`: STRING, `ColumnGroup`: ARRAY<STRUCT<`_Usage`: STRING, "
+    "`Column`: ARRAY<STRUCT<`_Name`: STRING>>>>>>>>>>"
 )
 
 
