@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.operators import errorlog, events, workload
+from fleetscope.operators import accounts, backups, errorlog, events, inventory, workload
+from fleetscope.plans import reports
 from fleetscope.session import output_location
 from fleetscope.sources.tables import Tables
 
@@ -99,3 +100,42 @@ def plan_suggestions_job(spark: SparkSession, root: str) -> DataFrame:
 def missing_indexes_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return workload.missing_indexes(workload.plan_suggestions(t.query_plans, t.query_stats))
+
+
+def last_backup_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return backups.last_backup(t.databases, t.backup_sets)
+
+
+def missing_default_database_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return accounts.missing_default_database(t.server_principals, t.databases)
+
+
+def machine_settings_job(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.machine_settings(Tables(spark, root).server_properties)
+
+
+def node_properties_job(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.node_properties(Tables(spark, root).server_properties)
+
+
+def database_products_job(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.database_products(Tables(spark, root).databases)
+
+
+def software_detection_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    products = inventory.database_products(t.databases)
+    return inventory.software_detection(products, t.server_principals, _servers(t))
+
+
+def database_info_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    products = inventory.database_products(t.databases)
+    return inventory.database_info(t.databases, t.server_principals, products)
+
+
+def report_metadata_job(spark: SparkSession, root: str, client_id: str = "fleet",
+                        client: str = "fleet", as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.report_metadata(_servers(Tables(spark, root)), client_id, client, as_of)
