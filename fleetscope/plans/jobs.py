@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from fleetscope.operators import accounts, backups, errorlog, events, inventory, workload
 from fleetscope.plans import reports
 from fleetscope.session import output_location
+from fleetscope.sources import load
 from fleetscope.sources.tables import Tables
+from fleetscope.streaming import weekly
 
 # Report date of the weekly run: the end of the collection window.
 DEFAULT_AS_OF = dt.datetime(2027, 1, 2)
@@ -139,3 +141,26 @@ def database_info_job(spark: SparkSession, root: str) -> DataFrame:
 def report_metadata_job(spark: SparkSession, root: str, client_id: str = "fleet",
                         client: str = "fleet", as_of=DEFAULT_AS_OF) -> DataFrame:
     return reports.report_metadata(_servers(Tables(spark, root)), client_id, client, as_of)
+
+
+def errorlog_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Land the error log (deduplicated, partitioned by day, quarantine for
+    rows without a date); rerunning on the same input changes nothing."""
+    path = output_location(spark, "errorlog_load", root)
+    return load.errorlog_load(spark, Tables(spark, root).error_log, path)
+
+
+def fleet_table_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return load.fleet_table_load(spark, root, output_location(spark, "fleet_table_load", root))
+
+
+def errorlog_weekly_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    return weekly.errorlog_weekly_stream(spark, root, output_location(spark, "errorlog_weekly_stream", root))
+
+
+def os_event_weekly_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    return weekly.os_event_weekly_stream(spark, root, output_location(spark, "os_event_weekly_stream", root))
+
+
+def backup_latest_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    return weekly.backup_latest_stream(spark, root, output_location(spark, "backup_latest_stream", root))
