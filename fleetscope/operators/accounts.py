@@ -39,14 +39,14 @@ def orphaned_users(database_principals: DataFrame, server_principals: DataFrame,
              .filter(F.col("major").isNull() | (F.col("major") < 10)
                      | (F.col("authentication_type_desc") == "INSTANCE")))
     logins = server_principals.select("server", "sid", "name")
-    by_sid = users.join(logins.select("server", "sid"), ["server", "sid"], "left_anti")
-    named = by_sid.join(logins.select("server", F.col("name").alias("login_name"),
-                                      fold(F.col("name")).alias("k")),
-                        (by_sid.server == F.col("server")) & (fold(by_sid.name) == F.col("k")))
-    text = F.concat(F.lit("User "), quote_name(by_sid.name), F.lit(" in database "),
+    by_sid = users.join(logins.select("server", "sid"), ["server", "sid"], "left_anti") \
+        .withColumn("k", fold(F.col("name")))
+    named = by_sid.join(logins.select("server", F.col("name").alias("login_name"), fold(F.col("name")).alias("k")),
+                        ["server", "k"])
+    text = F.concat(F.lit("User "), quote_name(F.col("name")), F.lit(" in database "),
                     quote_name(F.col("database_name")),
                     F.lit(" does not match the security id of login "), quote_name(F.col("login_name")))
-    return named.select(by_sid.server.alias("server"), "login_name", "database_name", text.alias("text"))
+    return named.select("server", "login_name", "database_name", text.alias("text"))
 
 
 EXEMPT_WINDOWS_LOGINS = ("NT Service\\MSSQLSERVER",)

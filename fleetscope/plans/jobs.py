@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from fleetscope.operators import accounts, backups, errorlog, events, inventory, workload
 from fleetscope.plans import reports
 from fleetscope.session import output_location
+from fleetscope.checks import load_checks
+from fleetscope.schemas import TABLES
 from fleetscope.sources import load
 from fleetscope.sources.tables import Tables
 from fleetscope.streaming import weekly
@@ -164,3 +166,69 @@ def os_event_weekly_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 def backup_latest_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return weekly.backup_latest_stream(spark, root, output_location(spark, "backup_latest_stream", root))
+
+
+def builtin_sections(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The report's built-in sections, keyed by section name."""
+    t = Tables(spark, root)
+    products = inventory.database_products(t.databases)
+    return {
+        "ErrorLog": errorlog.errorlog_summary(t.error_log, as_of),
+        "MemoryIssue": errorlog.memory_pressure(t.error_log, _servers(t), as_of),
+        "EventViewer": events.os_event_summary(t.os_events, as_of).withColumnRenamed("host", "server"),
+        "DefaultTrace": events.trace_growth_events(t.trace_events, t.configurations, as_of),
+        "SPCONFIGURE": server_configuration_job(spark, root),
+        "WaitStats": workload.wait_stats(t.waits),
+        "TopQueries": workload.top_queries(t.query_stats, t.sql_texts, t.databases),
+        "MissingIndexes": workload.missing_indexes(workload.plan_suggestions(t.query_plans, t.query_stats)),
+        "Backups": backups.last_backup(t.databases, t.backup_sets),
+        "DataBaseInfo": inventory.database_info(t.databases, t.server_principals, products),
+        "Software": inventory.software_detection(products, t.server_principals, _servers(t)),
+        "MachineSettings": inventory.machine_settings(t.server_properties),
+        "DatabaseDefaultLogin": accounts.missing_default_database(t.server_principals, t.databases),
+    }
+
+
+def section_xml_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The error-log section of every server rendered as XML rows."""
+    t = Tables(spark, root)
+    return reports.section_xml(errorlog.errorlog_summary(t.error_log, as_of), "ErrorLog")
+
+
+def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    t = Tables(spark, root)
+    return {name: getattr(t, name) for name in TABLES}
+
+
+def custom_sql_checks_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Run the user SQL checks in ``folder`` (default: the shipped examples)
+    and return their sections as XML rows."""
+    sections, _ = reports.run_sql_checks(spark, load_checks(folder), _tables(spark, root))
+    parts = [reports.section_xml(df, name) for name, df in sections.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def server_report_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One document per server from the built-in sections, stored as
+    ``date=/server_key=`` text folders; returns the stored lines."""
+    path = output_location(spark, "server_report", root)
+    reports.server_report(spark, builtin_sections(spark, root, as_of), _servers(Tables(spark, root)),
+                          path, as_of)
+    return spark.read.text(path)
+
+
+def weekly_fleet_report_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                            folder: str | None = None) -> DataFrame:
+    """The weekly run: built-in sections, user SQL checks and a section for
+    checks that failed, written as one document per server."""
+    sections = builtin_sections(spark, root, as_of)
+    custom, failures = reports.run_sql_checks(spark, load_checks(folder), _tables(spark, root))
+    sections.update(custom)
+    path = output_location(spark, "weekly_fleet_report", root)
+    servers = _servers(Tables(spark, root))
+    sections["CheckErrors"] = failures.withColumn("server", F.lit(""))
+    reports.server_report(spark, sections, servers, path, as_of)
+    return spark.read.text(path)
