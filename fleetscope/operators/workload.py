@@ -276,4 +276,5 @@ def heap_tables(indexes: DataFrame, objects: DataFrame, partitions: DataFrame,
                    gb("used_pages").cast("decimal(36,2)").alias("used_gb"),
                    F.round((F.col("total_pages") - F.col("used_pages")).cast("decimal(38,2)") * 8 / (1024 * 1024), 2)
                    .cast("decimal(36,2)").alias("unused_gb")))
-    return out.filter(F.col("total_gb") > 0)
+    return out.filter(F.col("total_gb") > 0).orderBy(F.col("row_count").desc(), "server", "database_name",
+                                                      "schema_name", "table_name")
