@@ -25,10 +25,11 @@ HEADER_KEY = ["server", "log_date", "process_info"]
 
 
 def dedupe_lines(log: DataFrame) -> DataFrame:
-    """One row per (server, archive_no, line_no); repeated collections of a
-    line are identical, so any copy stands for it. The key is spread
-    uniformly (line numbers), so this shuffle has no hot partition."""
-    return log.dropDuplicates(LOG_KEY)
+    """One row per (server, archive_no, line_no). Repeated collections of a
+    line are identical rows, so removing whole-row copies is the same and
+    runs as a hash aggregate (a keyed ``first()`` over strings would need a
+    sort). The line key makes the shuffle evenly spread."""
+    return log.select(*LOG_COLUMNS).distinct()
 
 
 def errorlog_denoise(log: DataFrame, as_of, *,
