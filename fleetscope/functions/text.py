@@ -82,3 +82,33 @@ def like_to_regex(pattern: str) -> str:
         else:
             out.append(re.escape(ch))
     return "^" + "".join(out) + "$"
+
+
+_REGEX_META = set(".^$*+?()[]{}|\\")
+
+
+def literal_prefix(pattern: str) -> str:
+    """The literal text an anchored regex must start with ('' if none)."""
+    if not pattern.startswith("^"):
+        return ""
+    out, i = [], 1
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "\\" and i + 1 < len(pattern) and not pattern[i + 1].isalnum():
+            out.append(pattern[i + 1])
+            i += 2
+            continue
+        if ch in _REGEX_META:
+            break
+        out.append(ch)
+        i += 1
+    if i < len(pattern) and pattern[i] in "*?{" and out:
+        out.pop()
+    return "".join(out)
+
+
+def matches(col: Column, pattern: str) -> Column:
+    """``col rlike pattern``, preceded by a cheap ``startswith`` on the
+    pattern's literal prefix so most rows never reach the regex engine."""
+    prefix = literal_prefix(pattern)
+    return col.startswith(prefix) & col.rlike(pattern) if prefix else col.rlike(pattern)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions import rules
-from fleetscope.functions.text import last_days, like_any, null_safe_keys, sorted_join
+from fleetscope.functions.text import last_days, like_any, matches, null_safe_keys, sorted_join
 
 LOG_COLUMNS = ["server", "archive_no", "line_no", "log_date", "process_info", "text"]
 LOG_KEY = ["server", "archive_no", "line_no"]
@@ -59,7 +59,7 @@ def _header_codes(log: DataFrame, *, error: str | None = None) -> DataFrame:
     """Per (server, log_date, process_info): codes of the header line with the
     lowest line_no. Reduced with a partial (map-side) aggregate."""
     hdr = rules.ERROR_HEADER_REGEX
-    heads = log.filter(F.col("text").rlike(hdr)).select(
+    heads = log.filter(matches(F.col("text"), hdr)).select(
         *HEADER_KEY,
         F.struct(
             F.col("line_no"), F.col("archive_no"),
@@ -82,7 +82,7 @@ def errorlog_attach_codes(log: DataFrame) -> DataFrame:
     """
     log = log.select(*LOG_COLUMNS).filter(F.col("text").isNotNull())
     heads = _header_codes(log)
-    msgs = log.filter(~F.col("text").rlike(rules.ERROR_HEADER_REGEX))
+    msgs = log.filter(~matches(F.col("text"), rules.ERROR_HEADER_REGEX))
     joined = msgs.alias("m").join(heads.alias("h"), null_safe_keys("m", "h", HEADER_KEY), "left")
     return joined.select(
         *[F.col(f"m.{c}").alias(c) for c in LOG_COLUMNS],
@@ -98,7 +98,8 @@ def user_name_expr(text_col: str = "text",
     expr = None
     for pattern, group in user_rules:
         value = F.regexp_extract(text, pattern, group)
-        expr = F.when(text.rlike(pattern), value) if expr is None else expr.when(text.rlike(pattern), value)
+        test = matches(text, pattern)
+        expr = F.when(test, value) if expr is None else expr.when(test, value)
     return expr.otherwise(F.lit(""))
 
 
@@ -108,7 +109,8 @@ def database_name_expr(text_col: str = "text",
     expr = None
     for test, extract, group in db_rules:
         value = F.regexp_extract(text, extract, group)
-        expr = F.when(text.rlike(test), value) if expr is None else expr.when(text.rlike(test), value)
+        hit = matches(text, test)
+        expr = F.when(hit, value) if expr is None else expr.when(hit, value)
     return expr.otherwise(F.lit(""))
 
 
@@ -117,8 +119,8 @@ def message_template_expr(text_col: str = "text",
     text = F.col(text_col)
     expr = None
     for pattern, message in template_rules:
-        expr = (F.when(text.rlike(pattern), F.lit(message)) if expr is None
-                else expr.when(text.rlike(pattern), F.lit(message)))
+        hit = matches(text, pattern)
+        expr = F.when(hit, F.lit(message)) if expr is None else expr.when(hit, F.lit(message))
     return expr.otherwise(text)
 
 
