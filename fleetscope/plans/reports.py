@@ -154,3 +154,13 @@ def collection_diagnostics(collection_runs: DataFrame, script_seconds: int = 15,
         F.when(failed, F.col("error")).otherwise(F.concat(F.lit("slow: "), F.col("duration").cast("string"),
                                                           F.lit(" s"))).alias("error"),
         "duration")
+
+
+def error_digest(collection_runs: DataFrame) -> DataFrame:
+    """Failure and slowness messages as ``subject: text`` gathered per server
+    (an empty server is the general group), in run order."""
+    diag = collection_diagnostics(collection_runs.withColumn("server", F.coalesce("server", F.lit(""))))
+    runs = diag.join(collection_runs.select("server", "subject", "seq"), ["server", "subject"], "left")
+    ordered = F.array_sort(F.collect_list(F.struct("seq", F.concat_ws(": ", "subject", "error").alias("m"))))
+    return runs.groupBy("server").agg(F.count(F.lit(1)).alias("error_count"),
+                                      F.array_join(F.transform(ordered, lambda s: s["m"]), "\n").alias("digest"))
