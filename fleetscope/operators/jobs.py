@@ -91,3 +91,107 @@ def unused_jobs(jobs: DataFrame, job_activity: DataFrame, job_categories: DataFr
     return rows.select("server", F.col("name").alias("job_name"),
                        F.when(F.col("enabled"), F.lit("Enabled")).otherwise(F.lit("Disabled")).alias("status"),
                        last.alias("last_run"), "next_run", "description", "job_category")
+
+
+def job_last_start(job_steps: DataFrame, job_activity: DataFrame, agent_sessions: DataFrame) -> DataFrame:
+    """Per job: the start of its last run (the last run of the lowest step
+    whose run time differs from a running execution's start), the newest
+    request time, and whether it is running in the newest agent session
+    with a next step that exists."""
+    newest = agent_sessions.groupBy("server").agg(F.max_by("session_id", "agent_start_date").alias("session_id"))
+    steps = job_steps.select("server", "job_id", "step_id",
+                             agent_datetime("last_run_date", "last_run_time").alias("run_ts"),
+                             F.col("last_run_date"))
+    steps = steps.withColumn("run_ts", F.when(F.col("last_run_date") != 0, F.col("run_ts"))).drop("last_run_date")
+    running = (job_activity.join(newest, ["server", "session_id"], "left_semi")
+               .filter(F.col("start_execution_date").isNotNull() & F.col("stop_execution_date").isNull())
+               .withColumn("step_id", F.coalesce("last_executed_step_id", F.lit(0)) + 1)
+               .join(steps.select("server", "job_id", "step_id"), ["server", "job_id", "step_id"], "left_semi")
+               .groupBy("server", "job_id").agg(F.max("start_execution_date").alias("running_start")))
+    requested = job_activity.groupBy("server", "job_id").agg(F.max("run_requested_date").alias("run_requested_date"))
+    candidates = (steps.join(running, ["server", "job_id"], "left")
+                  .filter(F.col("running_start").isNull() | (F.col("run_ts") != F.col("running_start"))))
+    start = candidates.groupBy("server", "job_id").agg(F.min_by("run_ts", "step_id").alias("start_time"))
+    jobs_ = steps.select("server", "job_id").distinct()
+    return (jobs_.join(start, ["server", "job_id"], "left").join(requested, ["server", "job_id"], "left")
+            .join(running, ["server", "job_id"], "left")
+            .select("server", "job_id", "start_time", "run_requested_date",
+                    F.col("running_start").isNotNull().alias("is_running")))
+
+
+MAINTENANCE_SUBSYSTEM = "Maintenance Plans(SSIS)"
+# Display names of job-step subsystems (12 codes).
+SUBSYSTEM_LABELS = {
+    "ActiveScripting": "ActiveX Script",
+    "CmdExec": "Operating system (CmdExec)",
+    "PowerShell": "PowerShell",
+    "Distribution": "Replication Distributor",
+    "Merge": "Replication Merge",
+    "QueueReader": "Replication Queue Reader",
+    "Snapshot": "Replication Snapshot",
+    "LogReader": "Replication Transaction-Log Reader",
+    "ANALYSISCOMMAND": "SQL Server Analysis Services Command",
+    "ANALYSISQUERY": "SQL Server Analysis Services Query",
+    "SSIS": "SQL Server Integration Services Package",
+    "TSQL": "Transact-SQL script (T-SQL)",
+}
+OUTCOME_LABELS = {0: "Failed", 1: "Succeeded", 2: "Retry", 3: "Canceled"}
+
+
+def failed_job_steps(jobs: DataFrame, job_steps: DataFrame, job_history: DataFrame, alerts: DataFrame,
+                     job_schedules: DataFrame, reachability: DataFrame, last_start: DataFrame,
+                     plan_errors: DataFrame) -> DataFrame:
+    """Status of each step of each enabled job, kept when the outcome says
+    Failed or Error; one row per linked alert."""
+    sub = F.col("subsystem")
+    label = None
+    for code, text in SUBSYSTEM_LABELS.items():
+        label = F.when(sub == code, F.lit(text)) if label is None else label.when(sub == code, F.lit(text))
+    subsystem = F.when(F.col("command").contains('"Maintenance Plans\\'), F.lit(MAINTENANCE_SUBSYSTEM)) \
+        .otherwise(label.otherwise(sub))
+    outcome = None
+    for code, text in OUTCOME_LABELS.items():
+        c = F.col("last_run_outcome") == code
+        outcome = F.when(c, F.lit(text)) if outcome is None else outcome.when(c, F.lit(text))
+    base = F.when(~F.col("is_reachable"), F.lit("Disabled")).otherwise(outcome.otherwise(F.lit("Unknown")))
+    schedule = job_schedules.groupBy("server", "job_id").agg(F.min("name").alias("schedule_name"))
+    steps = (jobs.filter(F.col("enabled")).select("server", "job_id", F.col("name").alias("job_name"), "description")
+             .join(job_steps, ["server", "job_id"])
+             .join(reachability, ["server", "job_id", "step_id"], "left")
+             .join(last_start, ["server", "job_id"], "left")
+             .join(plan_errors, ["server", "job_id"], "left")
+             .join(schedule, ["server", "job_id"], "left")
+             .withColumn("is_reachable", F.coalesce("is_reachable", F.lit(False)))
+             .withColumn("subsystem_label", subsystem)
+             .withColumn("base", base)
+             .withColumn("last_run", F.when(F.col("last_run_date") != 0,
+                                            agent_datetime("last_run_date", "last_run_time"))))
+    since = F.coalesce(F.col("start_time"), F.col("run_requested_date"))
+    ran = F.coalesce(F.col("last_run") >= since, F.lit(False))
+    maint = F.col("subsystem_label") == MAINTENANCE_SUBSYSTEM
+    has_plan_error = F.coalesce(F.col("error_text") != "", F.lit(False))
+    shown = F.when(ran & F.col("is_reachable"), F.col("last_run"))
+    steps = steps.withColumn("shown", shown).withColumn(
+        "outcome", F.when(maint & has_plan_error, F.concat(F.col("base"), F.lit(" + Minor Errors")))
+        .when(ran | ~F.col("is_reachable"), F.col("base")).otherwise(F.lit("Did not run")))
+    history = (job_history.withColumn("run_ts", agent_datetime("run_date", "run_time"))
+               .groupBy("server", "job_id", "step_id", "run_ts")
+               .agg(F.max_by("message", "instance_id").alias("history_message")))
+    steps = steps.join(history, (steps.server == history.server) & (steps.job_id == history.job_id)
+                       & (steps.step_id == history.step_id) & (steps.shown == history.run_ts), "left") \
+        .drop(history.server).drop(history.job_id).drop(history.step_id)
+    ran_since_start = F.coalesce(F.col("last_run") >= F.col("start_time"), F.lit(False))
+    message = F.when(ran_since_start & maint,
+                     F.when(has_plan_error, F.col("error_text")).otherwise(F.col("history_message"))) \
+        .when(ran_since_start & (F.col("base") == "Failed") & F.col("subsystem").isin("SSIS", "TSQL"),
+              F.col("history_message"))
+    with_alerts = steps.join(alerts.select("server", "job_id", F.col("name").alias("alert_name")),
+                             ["server", "job_id"], "left")
+    caller = F.concat(
+        F.when(F.lower("description").contains("report server"), F.lit("Report Server, ")).otherwise(F.lit("")),
+        F.coalesce(F.concat(F.lit("Alert - "), F.col("alert_name"), F.lit(", ")), F.lit("")),
+        F.coalesce(F.concat(F.lit("Schedule - "), F.col("schedule_name")), F.lit("")))
+    out = with_alerts.select("server", "job_name", "step_id", "step_name", "outcome",
+                             F.col("shown").alias("last_run_datetime"), F.col("subsystem_label").alias("subsystem"),
+                             message.alias("message"), caller.alias("caller"))
+    return out.filter(F.col("outcome").contains("Failed") | F.col("outcome").contains("Error"))

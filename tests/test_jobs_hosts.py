@@ -94,3 +94,33 @@ def test_collection_diagnostics_and_digest(spark):
     assert diag == {"ScriptB", "Disks", "Connect"}
     digest = {r.server: r.error_count for r in reports.error_digest(runs).collect()}
     assert digest == {"s": 2, "": 1}
+
+
+def test_failed_step_reported_at_midnight(spark):
+    jb = spark.createDataFrame([("s", "j", "Nightly load", True, "runs the report server feed", 1)],
+                               "server string, job_id string, name string, enabled boolean, description string, "
+                               "category_id int")
+    steps = spark.createDataFrame([("s", "j", 1, "load", "TSQL", "EXEC dbo.load", 0, 0, 20240131, 0)],
+                                  "server string, job_id string, step_id int, step_name string, subsystem string, "
+                                  "command string, on_success_step_id int, last_run_outcome int, last_run_date int, "
+                                  "last_run_time int")
+    history = spark.createDataFrame([("s", 7, "j", 1, 20240131, 0, "boom")],
+                                    "server string, instance_id long, job_id string, step_id int, run_date int, "
+                                    "run_time int, message string")
+    activity = spark.createDataFrame([("s", "j", 1, None, dt.datetime(2024, 1, 30), None, None, None, None)],
+                                     "server string, job_id string, session_id int, last_executed_step_id int, "
+                                     "run_requested_date timestamp_ntz, start_execution_date timestamp_ntz, "
+                                     "stop_execution_date timestamp_ntz, last_executed_step_date timestamp_ntz, "
+                                     "next_scheduled_run_date timestamp_ntz")
+    sessions = spark.createDataFrame([("s", 1, dt.datetime(2024, 1, 1))],
+                                     "server string, session_id int, agent_start_date timestamp_ntz")
+    alerts = spark.createDataFrame([("s", 1, "j", "pager")], "server string, id int, job_id string, name string")
+    schedules = spark.createDataFrame([("s", "j", 2, "daily"), ("s", "j", 1, "adhoc")],
+                                      "server string, job_id string, schedule_id int, name string")
+    errors = spark.createDataFrame([], "server string, job_id string, error_text string")
+    reach = jobs.job_step_reachability(steps)
+    start = jobs.job_last_start(steps, activity, sessions)
+    rows = jobs.failed_job_steps(jb, steps, history, alerts, schedules, reach, start, errors).collect()
+    assert [(r.outcome, r.last_run_datetime, r.message, r.caller, r.subsystem) for r in rows] == [
+        ("Failed", dt.datetime(2024, 1, 31), "boom", "Report Server, Alert - pager, Schedule - adhoc",
+         "Transact-SQL script (T-SQL)")]
