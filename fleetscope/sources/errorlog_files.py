@@ -31,7 +31,8 @@ def errorlog_ingest(log_files: DataFrame) -> DataFrame:
     files = log_files.select(
         F.replace(server_key, F.lit("@"), F.lit("\\")).alias("server"),
         F.regexp_extract("path", r"archive=(\d+)", 1).cast("int").alias("archive_no"),
-        "path", F.split(F.regexp_replace(decode_log(F.col("content")), "\r\n", "\n"), "\n").alias("lines"))
+        "path", F.split(F.regexp_replace(F.regexp_replace(decode_log(F.col("content")), "\r\n", "\n"), "\n\\z", ""),
+                       "\n").alias("lines"))
     lines = files.select("server", "archive_no", "path", F.posexplode("lines").alias("pos", "line"))
     lines = lines.withColumn("starts", F.col("line").rlike(RECORD_REGEX).cast("int"))
     w = Window.partitionBy("path").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
