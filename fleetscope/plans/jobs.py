@@ -2,7 +2,7 @@
 result of one diagnostic as a DataFrame.
 
 Every function takes ``(spark, root)`` where ``root`` holds one Parquet
-file or folder per table (``<root>/<table>.parquet``). Jobs whose contract
+file or folder per table (``<root>/<table>.parquet``). Jobs whose purpose
 includes storing their result write it under ``spark.checkpoint.dir`` (see
 ``fleetscope.session.output_location``) and return the stored table.
 """
