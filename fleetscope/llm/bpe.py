@@ -24,10 +24,7 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 _BLANKS = regex.compile(r"\s\s")
 #: Encoded words that a worker remembers; when full, it starts afresh.
-REMEMBERED = 500_000
-#: Bits of a queue entry that hold the symbol's place in its word.
-_PLACE = 40
-_PLACES = (1 << _PLACE) - 1
+REMEMBERED = 400_000
 
 
 def byte_letters() -> list[str]:
@@ -44,8 +41,10 @@ def merge(symbols: list[int], ranks: dict[tuple[int, int], int], joined: list[in
     its result. ``symbols`` is changed.
     """
     end, rank_of, push, pop = len(symbols), ranks.get, heapq.heappush, heapq.heappop
+    bits = end.bit_length()  # of a queue entry, for the symbol's place in the word
+    places = (1 << bits) - 1
     current = [rank_of(pair, -1) for pair in zip(symbols, symbols[1:])]
-    queue = [(rank << _PLACE) + i for i, rank in enumerate(current) if rank >= 0]
+    queue = [(rank << bits) + i for i, rank in enumerate(current) if rank >= 0]
     if not queue:
         return symbols
     heapq.heapify(queue)
@@ -53,7 +52,7 @@ def merge(symbols: list[int], ranks: dict[tuple[int, int], int], joined: list[in
     current.append(-1)
     while queue:
         entry = pop(queue)
-        rank, i = entry >> _PLACE, entry & _PLACES
+        rank, i = entry >> bits, entry & places
         if current[i] != rank:
             continue  # stale: one of the two symbols was merged meanwhile
         gone = after[i]
@@ -64,12 +63,12 @@ def merge(symbols: list[int], ranks: dict[tuple[int, int], int], joined: list[in
             before[right] = i
             current[i] = rank = rank_of((symbol, symbols[right]), -1)
             if rank >= 0:
-                push(queue, (rank << _PLACE) + i)
+                push(queue, (rank << bits) + i)
         left = before[i]
         if left >= 0:
             current[left] = rank = rank_of((symbols[left], symbol), -1)
             if rank >= 0:
-                push(queue, (rank << _PLACE) + left)
+                push(queue, (rank << bits) + left)
     return [s for s in symbols if s >= 0]
 
 
@@ -160,15 +159,18 @@ def _codec(model: str) -> Codec:
     return _codecs[hash(model)]
 
 
+def _lists(found: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
+
+
 def encoder(model: str) -> Callable[[Column], Column]:
     """Column function from a text (null: empty) to its ids. ``model`` is the
     content of the tokenizer file, which the driver reads."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(model)
-        found = [codec.encode(t or "") for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
+        return _lists([codec.encode(t.as_py() or "") for t in texts])
     return encode
 
 
@@ -177,11 +179,21 @@ def decoder(model: str) -> Callable[[Column], Column]:
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         codec = _codec(model)
-        ends, flat = ids.offsets.to_pylist(), ids.values.to_pylist()
-        return pa.array([codec.decode(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+        return pa.array([codec.decode(i.as_py() or ()) for i in ids], pa.string())
     return decode
 
 
+def round_trip(model: str) -> Callable[[Column], Column]:
+    """Column function from a text to ``ids`` and the ``text`` decoded from them, in one pass."""
+    @F.arrow_udf("ids array<int>, text string")
+    def both(texts: pa.Array) -> pa.Array:
+        codec = _codec(model)
+        ids = [codec.encode(t.as_py() or "") for t in texts]
+        decoded = pa.array((codec.decode(i.tolist()) for i in ids), pa.string())
+        return pa.StructArray.from_arrays([_lists(ids), decoded], names=["ids", "text"])
+    return both
+
+
 def read_model(path: str) -> str:
     """The tokenizer file's content."""
     with open(path, encoding="utf-8") as file:

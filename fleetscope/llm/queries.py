@@ -38,10 +38,11 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document, with digests of both results."""
     model = bpe.read_model(tokenizer_file("byte_bpe_50k.json"))
-    encoded = read_table(spark, root, "documents").select("doc_id", bpe.encoder(model)("text").alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                          F.sha2(bpe.decoder(model)("ids"), 256).alias("decoded_sha256"))
+    done = read_table(spark, root, "documents").select("doc_id", bpe.round_trip(model)("text").alias("done"))
+    ids = F.col("done.ids")
+    return done.select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
+                       F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
+                       F.sha2("done.text", 256).alias("decoded_sha256"))
 
 
 def vector_groups(spark: SparkSession, root: str) -> DataFrame:
