@@ -28,7 +28,7 @@ from fleetscope.llm.shared import stored
 from fleetscope.llm.words import mix, shingle_sets
 
 #: Texts per block; a tile holds two blocks at most.
-BLOCK = 2000
+BLOCK = 500
 _BITMAP_WORDS = 32
 _SEED = 7
 

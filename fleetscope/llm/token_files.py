@@ -29,7 +29,7 @@ REMEMBERED = 600_000
 
 
 class PieceEncoder:
-    """Encodes texts with a tokenizer that treats white space as a boundary.
+    """Encodes texts with a tokenizer that lower-cases, and treats white space and signs as boundaries.
 
     Texts are cut at spaces and line breaks, and each distinct piece is encoded once.
     """
@@ -39,14 +39,26 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
+    @staticmethod
+    def _parts(piece: str) -> tuple[str, str]:
+        """A piece as a word, in small letters if it is plain, and the stops behind it, which are tokens of their own."""
+        word = piece.rstrip(".,")
+        if not word.isalpha():
+            return piece, ""
+        return word.lower() if word.isascii() else word, piece[len(word):]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes."""
         cut = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = list(set(chain.from_iterable(cut)).difference(self.known))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, dtype=self.width).tobytes()
+        parts = {piece: self._parts(piece) for piece in new}
+        words = list(set(chain.from_iterable(parts.values())).difference(self.known))
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, dtype=self.width).tobytes()
+        for piece, (word, stops) in parts.items():
+            self.known[piece] = self.known[word] + self.known[stops]
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 
