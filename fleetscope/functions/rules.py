@@ -100,10 +100,8 @@ MEMORY_LIKE_PATTERNS: tuple[str, ...] = (
     "Error: 17300%",
     "Error: 17312%",
     "%There is insufficient system memory in resource pool%",
-    "%The error is printed in terse mode because there was error during formatting. "
-    "Tracing, ETW, notifications etc are skipped.%",
-    "A significant part of sql server process memory has been paged out. "
-    "This may result in a performance degradation.%",
+    "%The error is printed in terse mode%",
+    "A significant part of sql server process memory has been paged out%",
     "Failed allocate pages%",
     "%OBJECTSTORE_LOCK_MANAGER%",
 )

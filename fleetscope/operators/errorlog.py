@@ -214,8 +214,7 @@ def login_failure_summary(log: DataFrame, as_of, *, days: int = 7) -> DataFrame:
     counts distinct client addresses.
     """
     week = log.filter(last_days(F.col("log_date"), as_of, days) & F.col("text").isNotNull())
-    heads = _header_codes(week.filter(F.col("text").startswith("Error: ")), error="18456")
-    heads = heads.filter(F.col("h.severity") == F.lit("14"))
+    heads = _header_codes(week.filter(F.col("text").startswith("Error: 18456, Severity: 14,")), error="18456")
     fails = dedupe_lines(week.filter(F.col("text").startswith(LOGIN_FAILED_PREFIX)))
     joined = fails.alias("m").join(heads.alias("h"), null_safe_keys("m", "h", HEADER_KEY), "left")
     text = F.col("m.text")

@@ -229,37 +229,43 @@ def server_inventory(server_lists: DataFrame, server_properties: DataFrame) -> D
     [{"connectionString": ...}]}``; each entry is resolved against the
     default only. Credentials are never output.
     """
+    def keyed(text):
+        """A connection string as a map; its keys count in any letter case."""
+        return F.transform_keys(F.str_to_map(text, F.lit(";"), F.lit("=")), lambda k, _: F.lower(F.trim(k)))
+
     parsed = server_lists.select(
         "collector_host",
         F.from_json("json", "defaultConnectionString STRING, Servers ARRAY<STRUCT<connectionString: STRING>>")
         .alias("j"))
     entries = parsed.select(
         "collector_host",
-        F.str_to_map(F.col("j.defaultConnectionString"), F.lit(";"), F.lit("=")).alias("dflt"),
+        keyed(F.col("j.defaultConnectionString")).alias("dflt"),
         F.explode("j.Servers").alias("s"))
     kv = entries.select(
         "collector_host", "dflt",
-        F.str_to_map(F.col("s.connectionString"), F.lit(";"), F.lit("=")).alias("conn"))
+        keyed(F.col("s.connectionString")).alias("conn"))
 
     def get(key):
-        return F.coalesce(F.trim(F.try_element_at("conn", F.lit(key))), F.trim(F.try_element_at("dflt", F.lit(key))))
+        return F.coalesce(F.trim(F.try_element_at("conn", F.lit(key.lower()))), F.trim(F.try_element_at("dflt", F.lit(key.lower()))))
 
-    source = F.trim(F.try_element_at("conn", F.lit("Data Source")))
+    source = F.trim(F.try_element_at("conn", F.lit("data source")))
     address = F.split_part(source, F.lit(","), F.lit(1))
     host = F.split_part(address, F.lit("\\"), F.lit(1))
     host = F.when(host == ".", F.col("collector_host")).otherwise(host)
     instance = F.nullif(F.split_part(address, F.lit("\\"), F.lit(2)), F.lit(""))
     port = F.nullif(F.split_part(source, F.lit(","), F.lit(2)), F.lit("")).try_cast("int")
-    has_user = F.try_element_at("conn", F.lit("User ID")).isNotNull() & \
-        F.try_element_at("conn", F.lit("Password")).isNotNull()
-    integrated = F.lower(F.coalesce(F.trim(F.try_element_at("dflt", F.lit("Integrated Security"))), F.lit("false")))
+    has_user = F.try_element_at("conn", F.lit("user id")).isNotNull() & \
+        F.try_element_at("conn", F.lit("password")).isNotNull()
+    integrated = F.lower(F.coalesce(F.trim(F.try_element_at("dflt", F.lit("integrated security"))), F.lit("false")))
     auth = F.when(has_user, F.lit("SQL")).when(integrated.isin("true", "sspi", "yes"), F.lit("Windows")) \
         .otherwise(F.lit("SQL"))
     listed = kv.select(
-        F.lower(F.when(instance.isNotNull(), F.concat_ws("\\", host, instance)).otherwise(host)).alias("server"),
+        F.when(instance.isNotNull(), F.concat_ws("\\", host, instance)).otherwise(host).alias("listed"),
         host.alias("host"), instance.alias("instance"), port.alias("port"),
         get("Initial Catalog").alias("catalog"), auth.alias("auth_mode"))
     props = property_table(server_properties, ["HostPlatform", "ProductVersion"]).select(
-        F.lower(F.col("server")).alias("server"),
-        (F.col("HostPlatform") == "Linux").alias("is_linux"), version_code().alias("version_code"))
-    return listed.join(props, "server", "left")
+        "server", (F.col("HostPlatform") == "Linux").alias("is_linux"), version_code().alias("version_code"))
+    # names match in any letter case; the stored spelling is returned, so that results join to other tables
+    return listed.join(props, F.lower("listed") == F.lower("server"), "left").select(
+        F.coalesce("server", "listed").alias("server"), "host", "instance", "port", "catalog", "auth_mode",
+        "is_linux", "version_code")

@@ -148,7 +148,7 @@ DATABASE_FILE_SUFFIXES = (".mdf", ".ndf", ".ldf")
 
 def normalise_path(col):
     """Lower-case path with doubled backslashes collapsed."""
-    return F.lower(F.regexp_replace(col, r"\\\\+", r"\\\\"))
+    return F.lower(F.regexp_replace(col, r"\\\\+", r"\\"))
 
 
 def orphaned_files(os_files: DataFrame, master_files: DataFrame, server_properties: DataFrame, as_of, *,

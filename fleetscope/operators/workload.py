@@ -165,17 +165,21 @@ def missing_indexes(suggestions: DataFrame, *, k: int = 20) -> DataFrame:
     """Per server, the k highest-scoring missing-index suggestions.
 
     score = executions * 0.1 * logical reads * worker time * trunc(impact),
-    computed in decimal so it cannot overflow. Suggestions are grouped by
+    computed exactly up to 38 digits and as a double beyond, which ranks
+    first. Suggestions are grouped by
     table, column lists and score; the statement names its index after the
     table and key columns.
     """
     dec = "decimal(38,0)"
-    score = (F.col("execution_count").cast(dec) * F.col("total_logical_reads").cast(dec)
-             * F.col("total_worker_time").cast(dec) * F.floor(F.col("impact")).cast(dec)
-             ).cast("decimal(38,1)") * F.lit(0.1).cast("decimal(2,1)")
+    factors = [F.col("execution_count"), F.col("total_logical_reads"), F.col("total_worker_time"), F.floor("impact")]
+    exact, size = factors[0].cast(dec), factors[0].cast("double")
+    for factor in factors[1:]:
+        exact, size = F.try_multiply(exact, factor.cast(dec)).try_cast(dec), size * factor.cast("double")
+    # ten times the score; NULL beyond 38 digits, where the double takes over
+    score, rough = exact, F.when(exact.isNull(), size)
     lists = ["equality_columns", "inequality_columns", "include_columns"]
-    grouped = (suggestions.withColumn("score", score)
-               .groupBy("server", "database_name", "schema_name", "table_name", *lists, "score")
+    grouped = (suggestions.withColumn("score", score).withColumn("rough", rough)
+               .groupBy("server", "database_name", "schema_name", "table_name", *lists, "score", "rough")
                .agg(F.sum("execution_count").alias("execution_count"),
                     F.sum("total_logical_reads").alias("total_logical_reads"),
                     F.sum("total_worker_time").alias("total_cpu_time"),
@@ -184,7 +188,7 @@ def missing_indexes(suggestions: DataFrame, *, k: int = 20) -> DataFrame:
     grouped = grouped.withColumn(
         "object_name", F.concat_ws(".", "database_name", "schema_name", "table_name"))
     top = top_k_per(grouped, ["server"],
-                    [F.col("score").desc(), F.col("object_name")] + [F.col(c).asc_nulls_first() for c in lists], k)
+                    [F.col("rough").desc_nulls_last(), F.col("score").desc(), F.col("object_name")] + [F.col(c).asc_nulls_first() for c in lists], k)
     keys = F.coalesce(F.col("equality_columns"), F.col("inequality_columns"))
     index_name = F.concat(
         F.lit("[IX_"), _bare(F.col("table_name")), F.lit("_"),
@@ -196,7 +200,7 @@ def missing_indexes(suggestions: DataFrame, *, k: int = 20) -> DataFrame:
                F.concat(F.lit(" INCLUDE ("), F.col("include_columns"), F.lit(")"))).otherwise(F.lit("")))
     return top.select(
         "server", "object_name", "database_name",
-        F.col("score").cast("double").alias("improvement_measure"),
+        (F.coalesce(F.col("score").cast("double"), "rough") / 10).alias("improvement_measure"),
         *lists, statement.alias("create_index_statement"), "code", "execution_count",
         "total_logical_reads", "total_cpu_time", "execution_time")
 

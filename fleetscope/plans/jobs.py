@@ -32,12 +32,15 @@ def _servers(t: Tables) -> DataFrame:
 
 
 def errorlog_summary_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Weekly error-log summary of every server, stored partitioned by server."""
+    """Weekly error-log summary of every server, stored partitioned by server.
+
+    Each ``as_of`` has a folder of its own, which a rerun replaces whole."""
     t = Tables(spark, root)
     summary = errorlog.errorlog_summary(t.error_log, as_of)
-    path = output_location(spark, "errorlog_summary", root)
-    summary.write.mode("overwrite").partitionBy("server").parquet(path)
-    return spark.read.parquet(path).select(*summary.columns)
+    path = f"{output_location(spark, 'errorlog_summary', root)}/{as_of:%Y%m%dT%H%M%S}"
+    (summary.repartition("server").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("server").parquet(path))
+    return spark.read.schema(summary.schema).parquet(path).select(*summary.columns)
 
 
 def errorlog_denoise_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -168,6 +171,12 @@ def backup_latest_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return weekly.backup_latest_stream(spark, root, output_location(spark, "backup_latest_stream", root))
 
 
+def _per_instance(host_rows: DataFrame, servers: DataFrame) -> DataFrame:
+    """Rows of a host for each of its instances, as ``server`` names them."""
+    hosts = servers.select("server", F.split_part("server", F.lit("\\"), F.lit(1)).alias("host"))
+    return hosts.join(host_rows, "host").drop("host")
+
+
 def builtin_sections(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """The report's built-in sections, keyed by section name."""
     t = Tables(spark, root)
@@ -175,7 +184,7 @@ def builtin_sections(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> dic
     return {
         "ErrorLog": errorlog.errorlog_summary(t.error_log, as_of),
         "MemoryIssue": errorlog.memory_pressure(t.error_log, _servers(t), as_of),
-        "EventViewer": events.os_event_summary(t.os_events, as_of).withColumnRenamed("host", "server"),
+        "EventViewer": _per_instance(events.os_event_summary(t.os_events, as_of), _servers(t)),
         "DefaultTrace": events.trace_growth_events(t.trace_events, t.configurations, as_of),
         "SPCONFIGURE": server_configuration_job(spark, root),
         "WaitStats": workload.wait_stats(t.waits),
@@ -192,7 +201,7 @@ def builtin_sections(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> dic
 def section_xml_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The error-log section of every server rendered as XML rows."""
     t = Tables(spark, root)
-    return reports.section_xml(errorlog.errorlog_summary(t.error_log, as_of), "ErrorLog")
+    return reports.section_xml(errorlog.errorlog_summary(t.error_log, as_of), "ErrorLog", order=reports.SECTION_ORDER["ErrorLog"])
 
 
 def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -202,8 +211,10 @@ def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def custom_sql_checks_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Run the user SQL checks in ``folder`` (default: the shipped examples)
-    and return their sections as XML rows."""
-    sections, _ = reports.run_sql_checks(spark, load_checks(folder), _tables(spark, root))
+    and return their sections as XML rows; failed checks are a section of
+    the general server ``fleet``."""
+    sections, failures = reports.run_sql_checks(spark, load_checks(folder), _tables(spark, root))
+    sections["CheckErrors"] = failures
     parts = [reports.section_xml(df, name) for name, df in sections.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -215,9 +226,7 @@ def server_report_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     """One document per server from the built-in sections, stored as
     ``date=/server_key=`` text folders; returns the stored lines."""
     path = output_location(spark, "server_report", root)
-    reports.server_report(spark, builtin_sections(spark, root, as_of), _servers(Tables(spark, root)),
-                          path, as_of)
-    return spark.read.text(path)
+    return reports.server_report(spark, builtin_sections(spark, root, as_of), _servers(Tables(spark, root)), path, as_of)
 
 
 def weekly_fleet_report_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
@@ -228,7 +237,6 @@ def weekly_fleet_report_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     custom, failures = reports.run_sql_checks(spark, load_checks(folder), _tables(spark, root))
     sections.update(custom)
     path = output_location(spark, "weekly_fleet_report", root)
-    servers = _servers(Tables(spark, root))
-    sections["CheckErrors"] = failures.withColumn("server", F.lit(""))
-    reports.server_report(spark, sections, servers, path, as_of)
-    return spark.read.text(path)
+    servers = _servers(Tables(spark, root)).union(failures.select("server"))
+    sections["CheckErrors"] = failures
+    return reports.server_report(spark, sections, servers, path, as_of)

@@ -41,11 +41,23 @@ def _xml_text(col):
     return text
 
 
-def section_xml(df: DataFrame, name: str, server_col: str = "server") -> DataFrame:
+# Ranked sections and the column by which their rows descend within a server.
+SECTION_ORDER = {
+    "ErrorLog": "count",
+    "WaitStats": "wait_time",
+    "TopQueries": "avg_metric",
+    "MissingIndexes": "improvement_measure",
+}
+# Stands for the whole fleet where a server is named.
+FLEET = "fleet"
+
+
+def section_xml(df: DataFrame, name: str, server_col: str = "server", order: str | None = None) -> DataFrame:
     """Rows of one section as ``<name_Data>`` elements with one child per
     column: booleans as 1/0, NULL as an empty element, illegal column names
     replaced by positional tags. Returns ``server, section, ord, xml``;
-    ``ord`` orders the rows within the server's section."""
+    ``ord`` orders the rows within the server's section: from the largest
+    value of the column ``order`` down, or else by content."""
     cols = [c for c in df.columns if c != server_col]
     tags = xml_tags(cols)
     types = dict(df.dtypes)
@@ -60,25 +72,27 @@ def section_xml(df: DataFrame, name: str, server_col: str = "server") -> DataFra
                      .otherwise(F.concat(F.lit(f"<{tag}>"), text, F.lit(f"</{tag}>"))))
     body = F.concat(F.lit(f"<{name}_Data>"), *parts, F.lit(f"</{name}_Data>")) if parts \
         else F.lit(f"<{name}_Data/>")
-    rows = df.select(F.col(server_col).alias("server"), body.alias("xml"))
-    return rows.select("server", F.lit(name).alias("section"),
-                       F.xxhash64("xml").alias("ord"), "xml")
+    rank = F.coalesce(-F.col(order).cast("double"), F.lit(float("inf"))) if order else F.xxhash64("xml").cast("double")
+    rows = df.select(F.col(server_col).alias("server"), body.alias("xml"), *([order] if order else []))
+    return rows.select("server", F.lit(name).alias("section"), rank.alias("ord"), "xml")
 
 
-SECTION_SCHEMA = "server string, section string, ord bigint, xml string"
+SECTION_SCHEMA = "server string, section string, ord double, xml string"
 
 
 def server_report(spark: SparkSession, sections: dict[str, DataFrame], servers: DataFrame, path: str,
                   as_of, compress: bool = True) -> DataFrame:
-    """Write one XML document per server under ``path``/date=/server=.
+    """Write one XML document per server under ``path``/date=/server_key=.
 
     Each document is ``<Report>`` holding every section as an element
     (empty when the section has no rows for the server). Rows are written
     as lines in order, so no document is ever built in one task's memory
-    beyond its own lines. Returns the written lines.
+    beyond its own lines. Ranked sections keep their order. A rerun replaces
+    the documents of its date only. Returns the stored lines of that date:
+    ``value, date, server_key``.
     """
     names = sorted(sections)
-    parts = [section_xml(df, name) for name, df in sections.items()]
+    parts = [section_xml(df, name, order=SECTION_ORDER.get(name)) for name, df in sections.items()]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
@@ -87,70 +101,68 @@ def server_report(spark: SparkSession, sections: dict[str, DataFrame], servers:
                          for i, n in enumerate(names)])
     frame = srv.select("server", F.inline(numbered))
     sec_no = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
-    opens = frame.select("server", "section", "sec_no", F.lit(0).alias("part"), F.lit(0).cast("long").alias("ord"),
+    opens = frame.select("server", "section", "sec_no", F.lit(0).alias("part"), F.lit(0.0).alias("ord"),
                          F.concat(F.lit("<"), F.col("section"), F.lit(">")).alias("line"))
-    closes = frame.select("server", "section", "sec_no", F.lit(2).alias("part"), F.lit(0).cast("long").alias("ord"),
+    closes = frame.select("server", "section", "sec_no", F.lit(2).alias("part"), F.lit(0.0).alias("ord"),
                           F.concat(F.lit("</"), F.col("section"), F.lit(">")).alias("line"))
     body = rows.select("server", "section", sec_no[F.col("section")].alias("sec_no"), F.lit(1).alias("part"),
                        "ord", F.col("xml").alias("line"))
     head = srv.select("server", F.lit("").alias("section"), F.lit(-1).alias("sec_no"), F.lit(0).alias("part"),
-                      F.lit(0).cast("long").alias("ord"), F.lit("<Report>").alias("line"))
+                      F.lit(0.0).alias("ord"), F.lit("<Report>").alias("line"))
     tail = srv.select("server", F.lit("").alias("section"), F.lit(len(names)).alias("sec_no"),
-                      F.lit(0).alias("part"), F.lit(0).cast("long").alias("ord"), F.lit("</Report>").alias("line"))
+                      F.lit(0).alias("part"), F.lit(0.0).alias("ord"), F.lit("</Report>").alias("line"))
     lines = head.unionByName(opens).unionByName(body).unionByName(closes).unionByName(tail)
-    date = ts_literal(as_of)
+    date = f"{as_of:%Y-%m-%d}"
     out = lines.select(
-        F.date_format(date, "yyyy-MM-dd").alias("date"),
         F.replace(F.col("server"), F.lit("\\"), F.lit("@")).alias("server_key"),
         "server", "sec_no", "part", "ord", "line")
-    writer = (out.repartition("date", "server_key")
-              .sortWithinPartitions("date", "server_key", "sec_no", "part", "ord")
-              .select("date", "server_key", "line")
-              .write.mode("overwrite").partitionBy("date", "server_key"))
+    writer = (out.repartition("server_key")
+              .sortWithinPartitions("server_key", "sec_no", "part", "ord", "line")
+              .select("server_key", "line")
+              .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("server_key"))
     if compress:
         writer = writer.option("compression", "gzip")
-    writer.text(path)
-    return out
+    writer.text(f"{path}/date={date}")
+    stored = spark.read.schema("value string, server_key string").text(f"{path}/date={date}")
+    return stored.select("value", F.lit(date).cast("date").alias("date"), "server_key")
 
 
 def run_sql_checks(spark: SparkSession, checks: dict[str, str], tables: dict[str, DataFrame],
                    args: dict | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
     """Run user SQL checks (name -> Spark SQL text) over the fleet tables.
 
-    Each check becomes a section named after it; a check that fails to
-    analyse is reported in the returned diagnostics and does not stop the
-    others. A script of several statements returns its last result.
+    Each check is one query and becomes a section named after it. It runs at
+    once and its result is checkpointed, so a check that fails, also on some
+    value in the data, is reported in the returned diagnostics (``server``,
+    ``subject``, ``error`` with the whole message) and does not stop the others.
     """
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     sections: dict[str, DataFrame] = {}
     failures = []
     for name, text in sorted(checks.items()):
-        statements = [s for s in (p.strip() for p in text.split(";")) if s]
         try:
-            result = None
-            for stmt in statements:
-                result = spark.sql(stmt, args or None)
-            if result is None:
-                raise ValueError("no statement")
+            result = spark.sql(text, args or None)
             if "server" not in result.columns:
                 raise ValueError("a check must return a server column")
-            sections[name] = result
+            sections[name] = result.checkpoint()
         except Exception as exc:  # a broken user check is reported, not fatal
-            failures.append((name, type(exc).__name__ + ": " + str(exc).splitlines()[0][:500]))
+            failures.append((FLEET, name, f"{type(exc).__name__}: {exc}".strip()))
     diag = spark.createDataFrame(failures, T.StructType([
+        T.StructField("server", T.StringType()),
         T.StructField("subject", T.StringType()), T.StructField("error", T.StringType())]))
     return sections, diag
 
 
 def collection_diagnostics(collection_runs: DataFrame, script_seconds: int = 15,
-                           builtin_seconds: int = 3) -> DataFrame:
-    """Checks that failed, or ran longer than their kind's threshold."""
+                           builtin_seconds: int = 3, with_seq: bool = False) -> DataFrame:
+    """Checks that failed, or ran longer than their kind's threshold;
+    ``with_seq`` adds the number of the run."""
     slow = ((F.col("kind") == "script") & (F.col("duration") > script_seconds)) | \
         ((F.col("kind") == "builtin") & (F.col("duration") > builtin_seconds))
     failed = F.col("error").isNotNull() & (F.col("error") != "")
     return collection_runs.filter(failed | slow).select(
-        "server", "subject",
+        "server", *(["seq"] if with_seq else []), "subject",
         F.when(failed, F.col("error")).otherwise(F.concat(F.lit("slow: "), F.col("duration").cast("string"),
                                                           F.lit(" s"))).alias("error"),
         "duration")
@@ -159,8 +171,7 @@ def collection_diagnostics(collection_runs: DataFrame, script_seconds: int = 15,
 def error_digest(collection_runs: DataFrame) -> DataFrame:
     """Failure and slowness messages as ``subject: text`` gathered per server
     (an empty server is the general group), in run order."""
-    diag = collection_diagnostics(collection_runs.withColumn("server", F.coalesce("server", F.lit(""))))
-    runs = diag.join(collection_runs.select("server", "subject", "seq"), ["server", "subject"], "left")
+    runs = collection_diagnostics(collection_runs.withColumn("server", F.coalesce("server", F.lit(""))), with_seq=True)
     ordered = F.array_sort(F.collect_list(F.struct("seq", F.concat_ws(": ", "subject", "error").alias("m"))))
     return runs.groupBy("server").agg(F.count(F.lit(1)).alias("error_count"),
                                       F.array_join(F.transform(ordered, lambda s: s["m"]), "\n").alias("digest"))

@@ -58,5 +58,7 @@ def output_location(spark: SparkSession, job: str, source: str) -> str:
     Reruns over the same input land in the same place (so merges are
     idempotent); different inputs never share a folder.
     """
-    token = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    if ":" not in source.split("/")[0]:  # a plain local path, not a URI
+        source = os.path.abspath(source)
+    token = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/fleetscope/{job}/{token}"

@@ -19,7 +19,9 @@ def jdbc_snapshot(spark: SparkSession, url: str, query: str, server: str, *, tim
     with ``server``. Large views can be split on a numeric column so that
     several tasks read in parallel; the result is meant to be landed as
     Parquet (see ``sources.load``) before any check reads it."""
-    reader = (spark.read.format("jdbc").option("url", url).option("query", query)
+    # a subquery, as a query cannot be split on a column
+    source = f"({query}) AS snapshot" if query.lstrip()[:6].upper() == "SELECT" else query
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", source)
               .option("queryTimeout", str(timeout)).option("sessionInitStatement", LOW_IMPACT_SESSION))
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)

@@ -21,15 +21,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether data was stored under ``path``, with or without a success marker."""
+    if not path_exists(spark, path):
+        return False
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return any(f.getPath().getName()[0] not in "_." for f in listed)
+
+
 def merge_new_rows(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
                    partition_by: list[str] | None = None) -> None:
     """Append the rows whose key is not stored yet (idempotent merge).
 
-    When the table is partitioned, the partition columns join too, so the
-    stored side is pruned to the partitions the new rows touch.
+    When the table is partitioned, only stored partitions within the range
+    of the new rows are read.
     """
-    if path_exists(spark, f"{path}/_SUCCESS"):
+    if has_table(spark, path):
         stored = spark.read.parquet(path).select(*((partition_by or []) + key))
+        for column in partition_by or []:
+            low, high = rows.agg(F.min(column), F.max(column)).first()
+            stored = stored.filter(F.col(column).between(F.lit(low), F.lit(high)))
         rows = rows.join(stored, (partition_by or []) + key, "left_anti")
     writer = rows.write.mode("append")
     if partition_by:
@@ -73,7 +85,7 @@ def load_table(spark: SparkSession, name: str, df: DataFrame, path: str) -> Data
     good = grouped.filter(~F.col("_bad")).select(*cols)
     bad = grouped.filter(F.col("_bad")).select(*cols, "_copies")
     for target, part in ((f"{path}/{name}", good), (f"{path}/{name}_quarantine", bad)):
-        if path_exists(spark, f"{target}/_SUCCESS"):
+        if has_table(spark, target):
             part = part.subtract(spark.read.parquet(target).select(*part.columns))
         part.write.mode("append").parquet(target)
     return grouped.agg(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fleetscope.schemas import EXTRA_TABLES, TABLES
@@ -48,17 +47,14 @@ def snapshot_scan(spark: SparkSession, layout_paths: Sequence[str], table: str,
     """One relation over all servers for ``table`` from folders written by
     collectors of different server versions (each partitioned by
     ``snapshot_date``). Layouts are aligned to the declared schema with
-    missing columns NULL; the chosen snapshot (default: the latest present)
-    is selected by partition pruning."""
-    frames = []
-    for path in layout_paths:
-        try:
-            frames.append(spark.read.parquet(path))
-        except AnalysisException:
-            continue  # a layout folder without files: no server used that layout
+    missing columns NULL. A given date is selected by partition pruning; by
+    default every server's own latest snapshot is taken, as servers may be
+    collected on different days. A folder that cannot be read is an error."""
+    frames = [spark.read.parquet(path) for path in layout_paths]
     ddl = TABLES.get(table) or EXTRA_TABLES[table]
     aligned = align(frames, ddl)
     if snapshot_date is None:
-        latest = aligned.agg(F.max("snapshot_date").alias("d"))
-        return aligned.join(latest, aligned.snapshot_date == latest.d, "left_semi")
+        owner = "server" if "server" in aligned.columns else "host"
+        latest = aligned.groupBy(owner).agg(F.max("snapshot_date").alias("snapshot_date"))
+        return aligned.join(latest, [owner, "snapshot_date"], "left_semi").select(*aligned.columns)
     return aligned.filter(F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))

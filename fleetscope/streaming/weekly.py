@@ -126,7 +126,7 @@ def _weekly_events_prepare(batch: DataFrame) -> DataFrame:
 
 
 def _weekly_events_compute(rows: DataFrame) -> DataFrame:
-    return (rows.dropDuplicates(events.EVENT_KEY)
+    return (rows.dropDuplicates(events.EVENT_KEY).withColumn("week_start", week_start(F.col("time_generated")))
             .groupBy("host", "week_start", F.col("log_name").alias("log_type"),
                      events.event_message().alias("event_msg"))
             .agg(F.count(F.lit(1)).alias("event_count")))
