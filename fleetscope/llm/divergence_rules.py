@@ -1,8 +1,8 @@
 """Quality rules: repetition, and distance of a text's statistics from its language.
 
 A text is described by two histograms: its characters by class, and its
-function words. Each language's reference is the mean histogram of its
-documents in the corpus. The Jensen-Shannon distance to the nearest language
+function words. Each language's reference holds the median share of every bin
+among its documents in the corpus, which a few bad documents don't move. The Jensen-Shannon distance to the nearest language
 shows texts that are no prose: tables, shouting, strings of signs, word lists.
 Short texts have unsteady histograms, so each comparison has a minimum length.
 """
@@ -85,7 +85,7 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 
 
 def quality_rules(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30,
-                  max_characters: float = 0.1, character_words: int = 50,
+                  max_characters: float = 0.15, character_words: int = 30,
                   max_function_words: float = 0.29, function_word_words: int = 100) -> DataFrame:
     """Judge every text by repetition and by its distance from known languages.
 
@@ -96,7 +96,7 @@ def quality_rules(docs: DataFrame, min_words: int = 20, max_repeat_percent: int
     language, null without a reference) and ``kept``. Null and empty texts
     have no words and fail the base rules. The histograms count from
     ``character_words`` and ``function_word_words`` words on, and the limit for
-    characters, ``max_characters``, is wider by 0.6 / sqrt(words), as the
+    characters, ``max_characters``, is wider by 0.3 / sqrt(words), as the
     histograms of short texts scatter that much. Languages are a few rows, so their
     references come to the driver and back as constants.
     """
@@ -105,17 +105,18 @@ def quality_rules(docs: DataFrame, min_words: int = 20, max_repeat_percent: int
     own = _profiles(_base(rows.select(F.struct("doc_id", "lang").alias("doc_id"), "text")))
     rows = stored(own.withColumn("base_failed", failed), "rule-profiles").withColumns(
         {c: _shares(F.col(c)) for c in ("characters", "function_words")})
-    means = [F.transform(F.array(*[F.avg(F.get(c, F.lit(i))) for i in range(n)]), lambda x: x).alias(c)
-             for c, n in (("characters", len(CHARACTER_CLASSES) + 1), ("function_words", len(FUNCTION_WORDS) + 1))]
+    middle = [F.array(*[F.percentile_approx(F.get(c, F.lit(i)), 0.5, 1000) for i in range(n)]).alias(c)
+              for c, n in (("characters", len(CHARACTER_CLASSES) + 1), ("function_words", len(FUNCTION_WORDS) + 1))]
     references = (rows.filter((F.col("n_words") >= function_word_words) & ~F.col("base_failed") & F.col("doc_id.lang").isNotNull())
-                  .groupBy("doc_id.lang").agg(*means).orderBy("lang").collect())
+                  .groupBy("doc_id.lang").agg(*middle).orderBy("lang").collect())
 
     def nearest(column: str) -> Column:
-        distances = [jensen_shannon(F.col(column), F.array(*map(F.lit, r[column]))) for r in references]
+        distances = [jensen_shannon(F.col(column), F.array(*[F.lit(x / (sum(r[column]) or 1)) for x in r[column]]))
+                     for r in references]
         return F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
 
     judged = rows.withColumns({"character_distance": nearest("characters"), "function_word_distance": nearest("function_words")})
-    far = (((F.col("n_words") >= character_words) & (F.col("character_distance") > max_characters + 0.6 / F.sqrt("n_words")))
+    far = (((F.col("n_words") >= character_words) & (F.col("character_distance") > max_characters + 0.3 / F.sqrt("n_words")))
            | ((F.col("n_words") >= function_word_words) & (F.col("function_word_distance") > max_function_words)))
     return judged.select(
         F.col("doc_id.doc_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
