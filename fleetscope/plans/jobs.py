@@ -204,6 +204,14 @@ def section_xml_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
     return reports.section_xml(errorlog.errorlog_summary(t.error_log, as_of), "ErrorLog", order=reports.SECTION_ORDER["ErrorLog"])
 
 
+def collection_diagnostics_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.collection_diagnostics(Tables(spark, root).collection_runs)
+
+
+def error_digest_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.error_digest(Tables(spark, root).collection_runs)
+
+
 def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     t = Tables(spark, root)
     return {name: getattr(t, name) for name in TABLES}

@@ -154,24 +154,26 @@ def run_sql_checks(spark: SparkSession, checks: dict[str, str], tables: dict[str
     return sections, diag
 
 
+def _failed_or_slow(collection_runs: DataFrame, script_seconds: int, builtin_seconds: int) -> DataFrame:
+    """One row per failed or slow run, each run once, with its error or a note on its duration."""
+    limit = F.when(F.col("kind") == "script", script_seconds).otherwise(builtin_seconds)
+    failed = F.coalesce(F.col("error") != "", F.lit(False))
+    note = F.concat(F.lit("Query run successfully! but execution has been taking too long("),
+                    F.col("duration").cast("string"), F.lit(" sec)"))
+    return (collection_runs.dropDuplicates(["server", "seq"]).filter(failed | (F.col("duration") > limit))
+            .select("server", "seq", "subject", F.when(failed, F.col("error")).otherwise(note).alias("error"), "duration"))
+
+
 def collection_diagnostics(collection_runs: DataFrame, script_seconds: int = 15,
-                           builtin_seconds: int = 3, with_seq: bool = False) -> DataFrame:
-    """Checks that failed, or ran longer than their kind's threshold;
-    ``with_seq`` adds the number of the run."""
-    slow = ((F.col("kind") == "script") & (F.col("duration") > script_seconds)) | \
-        ((F.col("kind") == "builtin") & (F.col("duration") > builtin_seconds))
-    failed = F.col("error").isNotNull() & (F.col("error") != "")
-    return collection_runs.filter(failed | slow).select(
-        "server", *(["seq"] if with_seq else []), "subject",
-        F.when(failed, F.col("error")).otherwise(F.concat(F.lit("slow: "), F.col("duration").cast("string"),
-                                                          F.lit(" s"))).alias("error"),
-        "duration")
-
-
-def error_digest(collection_runs: DataFrame) -> DataFrame:
+                           builtin_seconds: int = 3) -> DataFrame:
+    """Checks that failed on a server, or ran longer than their kind's threshold."""
+    return _failed_or_slow(collection_runs, script_seconds, builtin_seconds).filter("server <> ''")
+
+
+def error_digest(collection_runs: DataFrame, script_seconds: int = 15, builtin_seconds: int = 3) -> DataFrame:
     """Failure and slowness messages as ``subject: text`` gathered per server
-    (an empty server is the general group), in run order."""
-    runs = collection_diagnostics(collection_runs.withColumn("server", F.coalesce("server", F.lit(""))), with_seq=True)
-    ordered = F.array_sort(F.collect_list(F.struct("seq", F.concat_ws(": ", "subject", "error").alias("m"))))
-    return runs.groupBy("server").agg(F.count(F.lit(1)).alias("error_count"),
-                                      F.array_join(F.transform(ordered, lambda s: s["m"]), "\n").alias("digest"))
+    in run order; an empty server is the group of general messages."""
+    message = F.when(F.col("subject") == "", F.col("error")).otherwise(F.concat_ws(": ", "subject", "error"))
+    ordered = F.array_sort(F.collect_list(F.struct("seq", message.alias("m"))))
+    return _failed_or_slow(collection_runs, script_seconds, builtin_seconds).groupBy("server").agg(
+        F.count(F.lit(1)).alias("error_count"), F.array_join(F.transform(ordered, lambda s: s["m"]), "\n").alias("digest"))

@@ -53,6 +53,7 @@ TABLES: dict[str, str] = {
 # Telemetry tables that are not collected by every deployment; jobs that need
 # them take them as DataFrames.
 EXTRA_TABLES: dict[str, str] = {
+    "collection_runs": "server string, seq bigint, subject string, kind string, error string, duration int",
     "replicas": _schema("server string, replica_server_name string"),
     "directory_accounts": _schema("sid string, account_name string"),
     "database_principals": _schema(

@@ -91,9 +91,10 @@ def test_collection_diagnostics_and_digest(spark):
                                   ("s", 3, "Disks", "builtin", None, 4), ("", 4, "Connect", "builtin", "timeout", 1)],
                                  "server string, seq long, subject string, kind string, error string, duration int")
     diag = {r.subject for r in reports.collection_diagnostics(runs).collect()}
-    assert diag == {"ScriptB", "Disks", "Connect"}
-    digest = {r.server: r.error_count for r in reports.error_digest(runs).collect()}
-    assert digest == {"s": 2, "": 1}
+    assert diag == {"ScriptB", "Disks"}  # a general message belongs to no server
+    slow = "Query run successfully! but execution has been taking too long({} sec)"
+    digest = {r.server: (r.error_count, r.digest) for r in reports.error_digest(runs.union(runs)).collect()}
+    assert digest == {"s": (2, f"ScriptB: {slow.format(61)}\nDisks: {slow.format(4)}"), "": (1, "Connect: timeout")}
 
 
 def test_failed_step_reported_at_midnight(spark):
