@@ -12,9 +12,12 @@ manifest, so retried tasks do no harm.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -26,42 +29,70 @@ from tokenizers import Tokenizer
 
 #: Pieces of text whose ids a worker remembers; when full, it starts afresh.
 REMEMBERED = 600_000
+#: A stop that may belong to the sign before it; the small form of İ ends in such a sign.
+STOP_BEHIND_SIGN = re.compile(r"[.,] (?<=[^\w ]..|[_İ]..)")
 
 
 class PieceEncoder:
     """Encodes texts with a tokenizer that lower-cases, and treats white space and signs as boundaries.
 
-    Texts are cut at spaces and line breaks, and each distinct piece is encoded once.
+    Texts are cut at spaces, line breaks and the stops behind words, and each
+    distinct piece is encoded once. Plain words are encoded many at a time; the
+    tokens that end a word tell them apart again.
     """
 
     def __init__(self, model: str, width: type):
         self.tokenizer, self.width, self.known = Tokenizer.from_str(model), width, {}
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        suffix = json.loads(model)["model"].get("end_of_word_suffix")
+        vocab = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocab.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocab.items() if suffix and token.endswith(suffix)]] = True
 
     @staticmethod
-    def _parts(piece: str) -> tuple[str, str]:
-        """A piece as a word, in small letters if it is plain, and the stops behind it, which are tokens of their own."""
-        word = piece.rstrip(".,")
-        if not word.isalpha():
-            return piece, ""
-        return word.lower() if word.isascii() else word, piece[len(word):]
+    def _pieces(text: str) -> list[str]:
+        """Pieces of a text that can be encoded on their own."""
+        text = text.replace("\n", " ")
+        if "<|" not in text:  # special tokens are told by their case
+            try:
+                text.encode("latin-1")  # here lower-casing goes letter by letter, as the tokenizer does it
+                text = text.lower()
+            except UnicodeEncodeError:
+                pass
+        if not STOP_BEHIND_SIGN.search(text):  # neighbouring signs are one token
+            text = text.replace(". ", " . ").replace(", ", " , ")
+        return text.split(" ")
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces."""
+        words = [p for p in pieces if p.isalpha()]
+        lines = [" ".join(words[k:k + 1000]) for k in range(0, len(words), 1000)]
+        found = [np.array(f.ids, dtype=self.width) for f in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+        ids = np.concatenate([*found, np.zeros(0, self.width)])
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize
+        if len(ends) == len(words):  # each word has one end at least, so here each has exactly one
+            data, stops = ids.tobytes(), ends.tolist()
+            self.known.update(zip(words, map(data.__getitem__, map(slice, [0, *stops], stops))))
+            pieces = [p for p in pieces if not p.isalpha()]
+        for piece, one in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+            self.known[piece] = np.array(one.ids, dtype=self.width).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes."""
-        cut = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        cut = [self._pieces(t or "") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set(chain.from_iterable(cut)).difference(self.known))
-        parts = {piece: self._parts(piece) for piece in new}
-        words = list(set(chain.from_iterable(parts.values())).difference(self.known))
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype=self.width).tobytes()
-        for piece, (word, stops) in parts.items():
-            self.known[piece] = self.known[word] + self.known[stops]
+        self._learn(list(set(chain.from_iterable(cut)).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 
+@lru_cache(maxsize=2)
+def _encoder(model: str, width: type) -> PieceEncoder:
+    """One encoder per worker process and model, which keeps what it learned in earlier tasks."""
+    return PieceEncoder(model, width)
+
+
 def local_path(folder: str) -> str:
     """The path under which every machine has mounted ``folder``."""
     path = folder.removeprefix("file://") if folder.startswith("file://") else folder.removeprefix("file:")
@@ -87,7 +118,7 @@ def write_token_files(docs: DataFrame, folder: str, model: str, end_id: int) ->
         task = TaskContext.get()
         name = f"{path}/{task.partitionId():06d}-{task.taskAttemptId()}"
         os.makedirs(path, exist_ok=True)
-        encoder, end = PieceEncoder(model, width), np.array([end_id], dtype=width).tobytes()
+        encoder, end = _encoder(model, width), np.array([end_id], dtype=width).tobytes()
         count = tokens = 0
         with open(f"{name}.ids", "wb") as ids, open(f"{name}.ends", "wb") as ends, open(f"{name}.docs", "wb") as keys:
             for batch in batches:

@@ -118,6 +118,17 @@ def test_token_files_round_trip(spark, odd):
         start += len(ids)
 
 
+def test_pieces_match_the_tokenizer():
+    model = bpe.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    draw = random.Random(1)
+    texts = ["", "İ. ΑΣ. x", "<|ENDOFTEXT|> a", "<|endoftext|>. b", "a_. b", "#. x", "q\u0301. z", "a\x1c. b", "it's, 12. ½. ² ,"]
+    texts += ["".join(draw.choices("aBé .,'\n_#1İΣś<|t½\u0301", k=draw.randrange(40))) for _ in range(5000)]
+    found = token_files.PieceEncoder(model, np.uint16).encode(texts)
+    tokenizer = Tokenizer.from_str(model)
+    assert [np.frombuffer(f, np.uint16).tolist() for f in found] == [
+        tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_mix_fills_targets_and_repeats_no_more_than_twice(spark, odd):
     rows = [(i, prose(i, 20 + i % 30), f"s{i % 10 % 4}") for i in range(800)]
     plan = training_plan(docs(spark, rows)).collect()
