@@ -1,122 +1,128 @@
-"""Agent job-history analytics (they read history tables; they schedule
-nothing). Every join is keyed by server and job id."""
+"""Agent-job diagnostics over exported jobs and what they logged.
+
+A row of ``jobs`` carries its own steps, activity, alerts and schedules, so
+most checks look at one row at a time and need no shuffle.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.text import as_datetime, ts_literal
 
+JOB_KEY = ["server", "job_id"]
+
 
-def agent_datetime(date_col: str, time_col: str):
+def agent_datetime(date: Column, time: Column) -> Column:
     """Integer-coded date (yyyymmdd) and time (hhmmss) as a timestamp;
-    midnight is a valid time, an invalid date gives NULL."""
-    d, t = F.col(date_col), F.col(time_col)
-    return F.try_make_timestamp_ntz(
-        (d / 10000).cast("int"), ((d / 100).cast("int") % 100), d % 100,
-        (t / 10000).cast("int"), ((t / 100).cast("int") % 100), t % 100)
-
-
-def job_step_reachability(job_steps: DataFrame) -> DataFrame:
-    """A step is reachable when some step nominates it: each step nominates
-    its predecessor's on-success target, or itself when that is 0 or there
-    is no predecessor. One hop, within the job."""
-    w = Window.partitionBy("server", "job_id").orderBy("step_id")
-    target = F.lag("on_success_step_id").over(w)
-    nominated = job_steps.select(
-        "server", "job_id", F.when(target.isNull() | (target == 0), F.col("step_id")).otherwise(target).alias("step_id")
-    ).distinct().withColumn("is_reachable", F.lit(True))
-    return (job_steps.select("server", "job_id", "step_id")
-            .join(nominated, ["server", "job_id", "step_id"], "left")
-            .select("server", "job_id", "step_id", F.coalesce("is_reachable", F.lit(False)).alias("is_reachable")))
-
-
-def maintenance_plan_errors(jobs: DataFrame, maint_plans: DataFrame, maint_subplans: DataFrame,
-                            maint_log: DataFrame, maint_log_detail: DataFrame) -> DataFrame:
-    """Per job: error messages of each subplan's newest run, concatenated in
-    line order with no separator, for every plan whose name starts the job
-    name."""
-    newest = (maint_log.groupBy("server", "subplan_id")
-              .agg(F.max_by("task_detail_id", "start_time").alias("task_detail_id")))
-    errors = (maint_subplans.join(newest, ["server", "subplan_id"])
-              .join(maint_log_detail.filter(F.col("error_message").isNotNull() & (F.col("error_message") != "")),
-                    ["server", "task_detail_id"])
-              .join(maint_plans, ["server", "plan_id"])
-              .select("server", F.col("name").alias("plan_name"), "subplan_id", "line_no", "error_message"))
-    j = jobs.select("server", "job_id", F.col("name").alias("job_name"))
-    matched = j.join(errors, (j.server == errors.server) & j.job_name.startswith(errors.plan_name)) \
-        .select(j.server, "job_id", "subplan_id", "line_no", "error_message")
-    ordered = F.array_sort(F.collect_list(F.struct("subplan_id", "line_no", "error_message")))
-    return matched.groupBy("server", "job_id").agg(
-        F.array_join(F.transform(ordered, lambda s: s["error_message"]), "").alias("error_text"))
-
-
-PACKAGE_REGEX = r"([^\\/\"]+\.dtsx)"
-
-
-def package_last_error(job_steps: DataFrame, package_events: DataFrame) -> DataFrame:
-    """Per step that runs a package file: that package's newest OnError
-    message."""
-    steps = job_steps.select("server", "job_id", "step_id",
-                             F.regexp_extract("command", PACKAGE_REGEX, 1).alias("package_name")) \
-        .filter(F.col("package_name") != "")
-    last = (package_events.filter(F.col("event_name") == "OnError")
-            .groupBy("server", "package_name").agg(F.max_by("message", "event_message_id").alias("message")))
-    return steps.join(last, ["server", "package_name"], "left").select("server", "job_id", "step_id",
-                                                                       "package_name", "message")
+    midnight is a valid time, an impossible date or time gives NULL."""
+    def digits(number: Column, drop: int) -> Column:
+        return F.floor(number / drop).cast("int")
+    stamp = F.try_make_timestamp_ntz(digits(date, 10000), digits(date, 100) % 100, date % 100,
+                                     digits(time, 10000), digits(time, 100) % 100, time % 100)
+    return F.when(time % 100 < 60, stamp)
+
+
+def _run_time(step: Column) -> Column:
+    return agent_datetime(step["last_run_date"], step["last_run_time"])
+
+
+def _nominated() -> Column:
+    """Step numbers that the job's steps lead to: each step nominates the
+    on-success target of the step before it, or itself without one."""
+    ordered = F.array_sort(F.transform("steps", lambda s: F.named_struct(
+        F.lit("id"), s["step_id"], F.lit("target"), s["on_success_step_id"])))
+    targets = F.transform(ordered, lambda s: s["target"])
+    return F.transform(ordered, lambda s, i: F.coalesce(F.nullif(F.get(targets, i - 1), F.lit(0)), s["id"]))
+
+
+def job_step_reachability(jobs: DataFrame) -> DataFrame:
+    """Whether any step of the job leads to a step; one hop only."""
+    steps = jobs.select(*JOB_KEY, _nominated().alias("nominated"), F.explode("steps.step_id").alias("step_id"))
+    return steps.select(*JOB_KEY, "step_id", F.array_contains("nominated", F.col("step_id")).alias("is_reachable"))
+
+
+def _with_starts(jobs: DataFrame) -> DataFrame:
+    """Jobs with ``start_time``, ``run_requested_date`` and ``is_running``.
+
+    A job runs if its activity in the server's newest agent session has a start,
+    no stop and a next step. It started when its first step last ran; while it
+    runs, that is the first step whose run is not the running one.
+    """
+    session = jobs.groupBy("server").agg(F.max(F.array_max("activity.agent_start_date")).alias("session"))
+    running = F.filter("activity", lambda a: (
+        (a["agent_start_date"] == F.col("session")) & a["start_execution_date"].isNotNull() & a["stop_execution_date"].isNull()
+        & F.array_contains("steps.step_id", F.coalesce(a["last_executed_step_id"], F.lit(0)) + 1)))
+    runs = F.array_sort(F.transform("steps", lambda s: F.named_struct(F.lit("id"), s["step_id"], F.lit("at"), _run_time(s))))
+    earlier = F.filter("runs", lambda r: F.col("running_since").isNull() | (r["at"] != F.col("running_since")))
+    return (jobs.join(session, "server", "left")
+            .withColumn("running_since", F.get(running, F.lit(0))["start_execution_date"])
+            .withColumn("runs", runs)
+            .withColumn("start_time", F.get(earlier, F.lit(0))["at"])
+            .withColumn("run_requested_date", F.array_max("activity.run_requested_date"))
+            .withColumn("is_running", F.col("running_since").isNotNull())
+            .drop("session", "running_since", "runs"))
+
+
+def job_last_start(jobs: DataFrame) -> DataFrame:
+    """When each job with steps last started and was last requested, and whether it runs now."""
+    found = _with_starts(jobs).filter(F.size("steps") > 0)
+    return found.select(*JOB_KEY, "start_time", "run_requested_date", "is_running")
+
+
+def maintenance_plan_errors(jobs: DataFrame, job_log: DataFrame) -> DataFrame:
+    """Per job, the messages of the newest run of each subplan of every plan
+    whose name starts the job's name, in order of writing.
+
+    Jobs meet plans by equality with each prefix of their name, so that a
+    server with many jobs and plans is not compared pair by pair.
+    """
+    subplan = ["server", "source", "detail"]
+    lines = job_log.filter("kind = 'plan'").select(*subplan, "logged_at", "entry_id", "message").dropDuplicates(["server", "entry_id"])
+    newest = lines.groupBy(*subplan).agg(F.max("logged_at").alias("logged_at"))
+    plans = (lines.filter("message != ''").join(newest, [*subplan, "logged_at"], "left_semi")
+             .groupBy("server", F.lower("source").alias("prefix"))
+             .agg(F.collect_list(F.struct("entry_id", "message")).alias("errors")))
+    prefixes = F.transform(F.sequence(F.lit(0), F.length("name")), lambda n: F.lower(F.substring("name", F.lit(1), n)))
+    named = jobs.select(*JOB_KEY, F.explode(F.array_distinct(prefixes)).alias("prefix"))
+    ordered = F.array_sort(F.flatten(F.collect_list("errors")))
+    return named.join(plans, ["server", "prefix"]).groupBy(*JOB_KEY).agg(
+        F.array_join(F.transform(ordered, lambda e: e["message"]), "").alias("error_text"))
+
+
+def package_last_error(jobs: DataFrame, job_log: DataFrame) -> DataFrame:
+    """Per step that runs an integration package: the package's latest error message."""
+    before = F.regexp_extract("step.command", r"(?is)^(.*?)\.dtsx", 1)
+    steps = (jobs.select(*JOB_KEY, F.explode("steps").alias("step")).filter(F.col("step.command").rlike(r"(?i)\.dtsx"))
+             .select(*JOB_KEY, "step.step_id", F.concat(F.substring_index(before, "\\", -1), F.lit(".dtsx")).alias("package_name"))
+             .withColumn("package", F.lower("package_name")))
+    last = (job_log.filter("kind = 'package' and detail = 'OnError'")
+            .groupBy("server", F.lower("source").alias("package")).agg(F.max_by("message", "entry_id").alias("message")))
+    return steps.join(last, ["server", "package"], "left").select(*JOB_KEY, "step_id", "package_name", "message")
 
 
 KEEP_MARKER = "DO NOT DELETE"
 
 
-def unused_jobs(jobs: DataFrame, job_activity: DataFrame, job_categories: DataFrame, alerts: DataFrame,
-                as_of, months: int = 12) -> DataFrame:
+def unused_jobs(jobs: DataFrame, as_of, months: int = 12) -> DataFrame:
     """Jobs with no alert and no ``DO NOT DELETE`` note whose last run
     (1900-01-01 if never) is more than ``months`` month boundaries before
     as_of, or whose next scheduled run is already past."""
     end = as_datetime(as_of)
-    activity = job_activity.groupBy("server", "job_id").agg(
-        F.max("start_execution_date").alias("last_run"), F.max("next_scheduled_run_date").alias("next_run"))
-    last = F.coalesce(F.col("last_run"), ts_literal(dt.datetime(1900, 1, 1)))
-    month_gap = (end.year * 12 + end.month) - (F.year(last) * 12 + F.month(last))
-    rows = (jobs.filter(F.col("description").isNotNull() & ~F.upper("description").contains(KEEP_MARKER))
-            .join(alerts.select("server", "job_id").distinct(), ["server", "job_id"], "left_anti")
-            .join(activity, ["server", "job_id"])
-            .join(job_categories.select("server", "category_id", F.col("name").alias("job_category")),
-                  ["server", "category_id"])
-            .filter((month_gap > months) | (F.col("next_run") < ts_literal(end))))
-    return rows.select("server", F.col("name").alias("job_name"),
-                       F.when(F.col("enabled"), F.lit("Enabled")).otherwise(F.lit("Disabled")).alias("status"),
-                       last.alias("last_run"), "next_run", "description", "job_category")
-
-
-def job_last_start(job_steps: DataFrame, job_activity: DataFrame, agent_sessions: DataFrame) -> DataFrame:
-    """Per job: the start of its last run (the last run of the lowest step
-    whose run time differs from a running execution's start), the newest
-    request time, and whether it is running in the newest agent session
-    with a next step that exists."""
-    newest = agent_sessions.groupBy("server").agg(F.max_by("session_id", "agent_start_date").alias("session_id"))
-    steps = job_steps.select("server", "job_id", "step_id",
-                             agent_datetime("last_run_date", "last_run_time").alias("run_ts"),
-                             F.col("last_run_date"))
-    steps = steps.withColumn("run_ts", F.when(F.col("last_run_date") != 0, F.col("run_ts"))).drop("last_run_date")
-    running = (job_activity.join(newest, ["server", "session_id"], "left_semi")
-               .filter(F.col("start_execution_date").isNotNull() & F.col("stop_execution_date").isNull())
-               .withColumn("step_id", F.coalesce("last_executed_step_id", F.lit(0)) + 1)
-               .join(steps.select("server", "job_id", "step_id"), ["server", "job_id", "step_id"], "left_semi")
-               .groupBy("server", "job_id").agg(F.max("start_execution_date").alias("running_start")))
-    requested = job_activity.groupBy("server", "job_id").agg(F.max("run_requested_date").alias("run_requested_date"))
-    candidates = (steps.join(running, ["server", "job_id"], "left")
-                  .filter(F.col("running_start").isNull() | (F.col("run_ts") != F.col("running_start"))))
-    start = candidates.groupBy("server", "job_id").agg(F.min_by("run_ts", "step_id").alias("start_time"))
-    jobs_ = steps.select("server", "job_id").distinct()
-    return (jobs_.join(start, ["server", "job_id"], "left").join(requested, ["server", "job_id"], "left")
-            .join(running, ["server", "job_id"], "left")
-            .select("server", "job_id", "start_time", "run_requested_date",
-                    F.col("running_start").isNotNull().alias("is_running")))
+    ran = F.coalesce("last_run", ts_literal(dt.datetime(1900, 1, 1)))
+    age = (end.year * 12 + end.month) - (F.year(ran) * 12 + F.month(ran))
+    kept = jobs.filter((F.size("alerts") == 0) & (F.size("activity") > 0) & F.col("category").isNotNull()
+                       & ~F.upper("description").contains(KEEP_MARKER))
+    return kept.select(
+        *JOB_KEY, F.col("name").alias("job_name"),
+        F.when(F.col("enabled"), "Enabled").otherwise("Disabled ***").alias("status"),
+        F.array_max("activity.last_executed_step_date").alias("last_run"),
+        F.array_max("activity.next_scheduled_run_date").alias("next_run"),
+        "description", F.col("category").alias("job_category"),
+    ).filter((age > months) | (F.col("next_run") < ts_literal(end)))
 
 
 MAINTENANCE_SUBSYSTEM = "Maintenance Plans(SSIS)"
@@ -138,60 +144,45 @@ SUBSYSTEM_LABELS = {
 OUTCOME_LABELS = {0: "Failed", 1: "Succeeded", 2: "Retry", 3: "Canceled"}
 
 
-def failed_job_steps(jobs: DataFrame, job_steps: DataFrame, job_history: DataFrame, alerts: DataFrame,
-                     job_schedules: DataFrame, reachability: DataFrame, last_start: DataFrame,
-                     plan_errors: DataFrame) -> DataFrame:
-    """Status of each step of each enabled job, kept when the outcome says
-    Failed or Error; one row per linked alert."""
-    sub = F.col("subsystem")
-    label = None
-    for code, text in SUBSYSTEM_LABELS.items():
-        label = F.when(sub == code, F.lit(text)) if label is None else label.when(sub == code, F.lit(text))
-    subsystem = F.when(F.col("command").contains('"Maintenance Plans\\'), F.lit(MAINTENANCE_SUBSYSTEM)) \
-        .otherwise(label.otherwise(sub))
-    outcome = None
-    for code, text in OUTCOME_LABELS.items():
-        c = F.col("last_run_outcome") == code
-        outcome = F.when(c, F.lit(text)) if outcome is None else outcome.when(c, F.lit(text))
-    base = F.when(~F.col("is_reachable"), F.lit("Disabled")).otherwise(outcome.otherwise(F.lit("Unknown")))
-    schedule = job_schedules.groupBy("server", "job_id").agg(F.min("name").alias("schedule_name"))
-    steps = (jobs.filter(F.col("enabled")).select("server", "job_id", F.col("name").alias("job_name"), "description")
-             .join(job_steps, ["server", "job_id"])
-             .join(reachability, ["server", "job_id", "step_id"], "left")
-             .join(last_start, ["server", "job_id"], "left")
-             .join(plan_errors, ["server", "job_id"], "left")
-             .join(schedule, ["server", "job_id"], "left")
-             .withColumn("is_reachable", F.coalesce("is_reachable", F.lit(False)))
-             .withColumn("subsystem_label", subsystem)
-             .withColumn("base", base)
-             .withColumn("last_run", F.when(F.col("last_run_date") != 0,
-                                            agent_datetime("last_run_date", "last_run_time"))))
-    since = F.coalesce(F.col("start_time"), F.col("run_requested_date"))
-    ran = F.coalesce(F.col("last_run") >= since, F.lit(False))
-    maint = F.col("subsystem_label") == MAINTENANCE_SUBSYSTEM
-    has_plan_error = F.coalesce(F.col("error_text") != "", F.lit(False))
-    shown = F.when(ran & F.col("is_reachable"), F.col("last_run"))
-    steps = steps.withColumn("shown", shown).withColumn(
-        "outcome", F.when(maint & has_plan_error, F.concat(F.col("base"), F.lit(" + Minor Errors")))
-        .when(ran | ~F.col("is_reachable"), F.col("base")).otherwise(F.lit("Did not run")))
-    history = (job_history.withColumn("run_ts", agent_datetime("run_date", "run_time"))
-               .groupBy("server", "job_id", "step_id", "run_ts")
-               .agg(F.max_by("message", "instance_id").alias("history_message")))
-    steps = steps.join(history, (steps.server == history.server) & (steps.job_id == history.job_id)
-                       & (steps.step_id == history.step_id) & (steps.shown == history.run_ts), "left") \
-        .drop(history.server).drop(history.job_id).drop(history.step_id)
-    ran_since_start = F.coalesce(F.col("last_run") >= F.col("start_time"), F.lit(False))
-    message = F.when(ran_since_start & maint,
-                     F.when(has_plan_error, F.col("error_text")).otherwise(F.col("history_message"))) \
-        .when(ran_since_start & (F.col("base") == "Failed") & F.col("subsystem").isin("SSIS", "TSQL"),
-              F.col("history_message"))
-    with_alerts = steps.join(alerts.select("server", "job_id", F.col("name").alias("alert_name")),
-                             ["server", "job_id"], "left")
-    caller = F.concat(
-        F.when(F.lower("description").contains("report server"), F.lit("Report Server, ")).otherwise(F.lit("")),
-        F.coalesce(F.concat(F.lit("Alert - "), F.col("alert_name"), F.lit(", ")), F.lit("")),
-        F.coalesce(F.concat(F.lit("Schedule - "), F.col("schedule_name")), F.lit("")))
-    out = with_alerts.select("server", "job_name", "step_id", "step_name", "outcome",
-                             F.col("shown").alias("last_run_datetime"), F.col("subsystem_label").alias("subsystem"),
-                             message.alias("message"), caller.alias("caller"))
-    return out.filter(F.col("outcome").contains("Failed") | F.col("outcome").contains("Error"))
+def _labelled(col: Column, labels: dict, default: Column) -> Column:
+    pairs = [F.lit(x) for pair in labels.items() for x in pair]
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), col), default)
+
+
+def failed_job_steps(jobs: DataFrame, job_log: DataFrame) -> DataFrame:
+    """Steps of enabled jobs whose outcome says Failed or Error, with message
+    and caller; one row for each alert of the job, or one without alerts."""
+    steps = (_with_starts(jobs).filter("enabled").withColumn("nominated", _nominated())
+             .join(maintenance_plan_errors(jobs, job_log), JOB_KEY, "left")
+             .withColumn("step", F.explode("steps")))
+    maintenance = F.coalesce(F.col("step.command").contains('"Maintenance Plans\\'), F.lit(False))
+    reachable = F.array_contains("nominated", F.col("step.step_id"))
+    steps = steps.select(
+        *JOB_KEY, F.col("name").alias("job_name"), "step.step_id", "step.step_name", "error_text", "start_time",
+        "description", "alerts", "schedules", maintenance.alias("maintenance"), reachable.alias("reachable"),
+        F.col("step.subsystem").alias("code"), _run_time(F.col("step")).alias("ran_at"),
+        F.when(maintenance, MAINTENANCE_SUBSYSTEM)
+        .otherwise(_labelled(F.col("step.subsystem"), SUBSYSTEM_LABELS, F.col("step.subsystem"))).alias("subsystem"),
+        F.when(~reachable, "Disabled")
+        .otherwise(_labelled(F.col("step.last_run_outcome"), OUTCOME_LABELS, F.lit("Unknown"))).alias("base"),
+        F.coalesce("start_time", "run_requested_date").alias("since"))
+    current = F.coalesce(F.col("ran_at") >= F.col("since"), F.lit(False))
+    steps = steps.withColumn("current", current).withColumn(
+        "outcome", F.when(F.col("maintenance") & F.col("error_text").isNotNull(), F.concat("base", F.lit(" + Minor Errors")))
+        .when(~F.col("reachable") | F.col("current"), F.col("base")).otherwise("Did not run"),
+    ).filter(F.col("outcome").contains("Failed") | F.col("outcome").contains("Error"))
+
+    history = (job_log.filter("kind = 'step'")
+               .groupBy("server", F.col("source").alias("job_id"), F.col("detail").try_cast("int").alias("step_id"),
+                        F.col("logged_at").alias("ran_at"))
+               .agg(F.max_by("message", "entry_id").alias("history")))
+    steps = steps.join(history, [*JOB_KEY, "step_id", "ran_at"], "left")
+    told = F.when(F.col("maintenance"), F.coalesce("error_text", "history")).when(
+        (F.col("base") == "Failed") & F.col("code").isin("SSIS", "TSQL"), F.col("history"))
+    caller = F.concat_ws(
+        "", F.when(F.lower("description").contains("report server"), "Report Server, "),
+        F.concat(F.lit("Alert - "), "alert", F.lit(", ")), F.concat(F.lit("Schedule - "), F.array_min("schedules")))
+    return steps.withColumn("alert", F.explode_outer("alerts")).select(
+        "server", "job_name", "step_id", "step_name", "outcome",
+        F.when(F.col("current") & F.col("reachable"), F.col("ran_at")).alias("last_run_datetime"), "subsystem",
+        F.when(F.col("ran_at") >= F.col("start_time"), told).alias("message"), caller.alias("caller"))

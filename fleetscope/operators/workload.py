@@ -31,15 +31,6 @@ def wait_stats(waits: DataFrame, *, k: int = 100,
     return top.select("server", "wait_type", (F.col("wait_time_ms") / 1000).cast("long").alias("wait_time"))
 
 
-def deadlock_count(perf_counters: DataFrame) -> DataFrame:
-    """Raw value of the Locks counter ``Number of Deadlocks/sec`` (_Total)."""
-    return perf_counters.filter(
-        F.rtrim("object_name").endswith(":Locks")
-        & (F.rtrim("counter_name") == "Number of Deadlocks/sec")
-        & (F.rtrim("instance_name") == "_Total")
-    ).select("server", F.col("cntr_value").alias("num_of_deadlocks"))
-
-
 STAT_KEY = ["server", "plan_handle", "statement_start_offset", "statement_end_offset"]
 
 

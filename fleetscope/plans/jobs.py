@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.operators import accounts, backups, errorlog, events, inventory, workload
+from fleetscope.operators import accounts, backups, errorlog, events, hosts, incidents, inventory, jobs, workload
 from fleetscope.plans import reports
 from fleetscope.session import output_location
 from fleetscope.checks import load_checks
@@ -212,6 +212,54 @@ def error_digest_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.error_digest(Tables(spark, root).collection_runs)
 
 
+def deadlock_count_job(spark: SparkSession, root: str) -> DataFrame:
+    return hosts.deadlock_count(Tables(spark, root).host_snapshots)
+
+
+def disk_volumes_job(spark: SparkSession, root: str) -> DataFrame:
+    return hosts.disk_volumes(Tables(spark, root).host_snapshots)
+
+
+def installed_programs_job(spark: SparkSession, root: str) -> DataFrame:
+    return hosts.installed_programs(Tables(spark, root).host_snapshots)
+
+
+def dir_listing_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    return hosts.dir_listing_ingest(Tables(spark, root).host_snapshots)
+
+
+def job_step_reachability_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.job_step_reachability(Tables(spark, root).jobs)
+
+
+def job_last_start_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.job_last_start(Tables(spark, root).jobs)
+
+
+def maintenance_plan_errors_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return jobs.maintenance_plan_errors(t.jobs, t.job_log)
+
+
+def package_last_error_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return jobs.package_last_error(t.jobs, t.job_log)
+
+
+def unused_jobs_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return jobs.unused_jobs(Tables(spark, root).jobs, as_of)
+
+
+def failed_job_steps_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return jobs.failed_job_steps(t.jobs, t.job_log)
+
+
+def incident_timeline_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return incidents.incident_timeline(t.error_log, t.os_events, t.trace_events)
+
+
 def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     t = Tables(spark, root)
     return {name: getattr(t, name) for name in TABLES}

@@ -54,6 +54,22 @@ TABLES: dict[str, str] = {
 # them take them as DataFrames.
 EXTRA_TABLES: dict[str, str] = {
     "collection_runs": "server string, seq bigint, subject string, kind string, error string, duration int",
+    "host_snapshots": (
+        "host string, counters array<struct<server string, object_name string, counter_name string, "
+        "instance_name string, cntr_value bigint>>, disks array<struct<caption string, drive_type int, "
+        "size bigint, free_space bigint, volume_name string>>, "
+        "output array<struct<command string, argument string, lines array<string>>>"),
+    "jobs": (
+        "server string, job_id string, name string, enabled boolean, description string, category string, "
+        "steps array<struct<step_id int, step_name string, subsystem string, command string, "
+        "on_success_step_id int, last_run_outcome int, last_run_date int, last_run_time int>>, "
+        "activity array<struct<agent_start_date timestamp_ntz, run_requested_date timestamp_ntz, "
+        "start_execution_date timestamp_ntz, stop_execution_date timestamp_ntz, last_executed_step_id int, "
+        "last_executed_step_date timestamp_ntz, next_scheduled_run_date timestamp_ntz>>, "
+        "alerts array<string>, schedules array<string>"),
+    "job_log": (
+        "server string, entry_id bigint, kind string, source string, detail string, "
+        "logged_at timestamp_ntz, message string"),
     "replicas": _schema("server string, replica_server_name string"),
     "directory_accounts": _schema("sid string, account_name string"),
     "database_principals": _schema(

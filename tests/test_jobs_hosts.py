@@ -1,89 +1,153 @@
-"""Job-history, host and digest operators on small rows built here (all
+"""Job, host, incident and digest operators on small rows built here (all
 values are invented for the tests)."""
 
 import datetime as dt
 
-from fleetscope.operators import hosts, jobs
+from pyspark.sql import functions as F
+
+from fleetscope.operators import hosts, incidents, jobs
 from fleetscope.plans import reports
+from fleetscope.schemas import EXTRA_TABLES, TABLES
+
+
+def day(month: int, day: int, hour: int = 0, minute: int = 0, year: int = 2024) -> dt.datetime:
+    return dt.datetime(year, month, day, hour, minute)
+
+
+def step(number, target=0, outcome=1, date=0, time=0, subsystem="TSQL", command="EXEC dbo.load"):
+    return (number, f"step {number}", subsystem, command, target, outcome, date, time)
+
+
+def job_rows(spark, *rows):
+    """Jobs from (job_id, fields) pairs; what is not given is plain."""
+    plain = {"server": "s", "name": "job", "enabled": True, "description": "x", "category": "misc",
+             "steps": [], "activity": [], "alerts": [], "schedules": []}
+    names = ["server", "job_id", "name", "enabled", "description", "category", "steps", "activity", "alerts", "schedules"]
+    full = [{**plain, "job_id": job_id, **fields} for job_id, fields in rows]
+    return spark.createDataFrame([tuple(r[n] for n in names) for r in full], EXTRA_TABLES["jobs"])
+
+
+def log_rows(spark, *rows):
+    return spark.createDataFrame([("s", *r) for r in rows], EXTRA_TABLES["job_log"])
 
 
 def test_step_two_unreachable(spark):
-    steps = spark.createDataFrame([("s", "j", 1, 3), ("s", "j", 2, 0), ("s", "j", 3, 0)],
-                                  "server string, job_id string, step_id int, on_success_step_id int")
-    got = {r.step_id: r.is_reachable for r in jobs.job_step_reachability(steps).collect()}
-    assert got == {1: True, 2: False, 3: True}
+    found = jobs.job_step_reachability(job_rows(spark, ("j", {"steps": [step(3), step(1, target=3), step(2)]}))).collect()
+    assert {r.step_id: r.is_reachable for r in found} == {1: True, 2: False, 3: True}
 
 
 def test_midnight_is_a_valid_run_time(spark):
-    df = spark.createDataFrame([(20240131, 0), (20240230, 0)], "d int, t int")
-    got = [r[0] for r in df.select(jobs.agent_datetime("d", "t")).collect()]
-    assert got == [dt.datetime(2024, 1, 31), None]
+    df = spark.createDataFrame([(20240131, 0), (20240230, 0), (0, 0), (20240131, 60)], "d int, t int")
+    got = [r[0] for r in df.select(jobs.agent_datetime(F.col("d"), F.col("t"))).collect()]
+    assert got == [day(1, 31), None, None, None]
+
+
+def test_start_of_idle_and_running_jobs(spark):
+    session, old = day(1, 1), day(1, 1, year=2023)
+    steps = [step(1, date=20240105, time=10000), step(2, date=20240104, time=0)]
+    found = jobs.job_last_start(job_rows(
+        spark, ("idle", {"steps": steps, "activity": [(session, day(1, 5), day(1, 5, 1), day(1, 5, 2), 1, None, None)]}),
+        ("running", {"steps": steps, "activity": [(session, None, day(1, 5, 1), None, 1, None, None)]}),
+        ("last step done", {"steps": steps, "activity": [(session, None, day(1, 5, 1), None, 2, None, None)]}),
+        ("earlier session", {"steps": steps, "activity": [(old, None, day(1, 5, 1), None, None, None, None)]}),
+        ("never", {"steps": [step(1), step(2, date=20240104)]}), ("no steps", {}))).collect()
+    assert {r.job_id: (r.start_time, r.run_requested_date, r.is_running) for r in found} == {
+        "idle": (day(1, 5, 1), day(1, 5), False), "running": (day(1, 4), None, True),
+        "last step done": (day(1, 5, 1), None, False), "earlier session": (day(1, 5, 1), None, False),
+        "never": (None, None, False)}
 
 
 def test_unused_jobs_month_boundaries(spark):
-    jb = spark.createDataFrame([("s", "a", "old", True, "x", 1), ("s", "b", "recent", True, "x", 1),
-                                ("s", "c", "keep", True, "do not delete", 1)],
-                               "server string, job_id string, name string, enabled boolean, description string, "
-                               "category_id int")
-    act = spark.createDataFrame([("s", "a", dt.datetime(2022, 12, 31), None), ("s", "b", dt.datetime(2023, 1, 1), None),
-                                 ("s", "c", dt.datetime(2020, 1, 1), None)],
-                                "server string, job_id string, start_execution_date timestamp_ntz, "
-                                "next_scheduled_run_date timestamp_ntz")
-    cats = spark.createDataFrame([("s", 1, "misc")], "server string, category_id int, name string")
-    alerts = spark.createDataFrame([], "server string, job_id string, name string")
-    got = [r.job_name for r in jobs.unused_jobs(jb, act, cats, alerts, dt.datetime(2024, 1, 31)).collect()]
-    assert got == ["old"]
-
-
-def test_maintenance_errors_prefix_and_order(spark):
-    jb = spark.createDataFrame([("s", "j1", "Nightly.Subplan_1")], "server string, job_id string, name string")
-    plans = spark.createDataFrame([("s", "p", "Nightly")], "server string, plan_id string, name string")
-    subs = spark.createDataFrame([("s", "p", "sp")], "server string, plan_id string, subplan_id string")
-    log = spark.createDataFrame([("s", "sp", "old", dt.datetime(2024, 1, 1)), ("s", "sp", "new", dt.datetime(2024, 1, 2))],
-                                "server string, subplan_id string, task_detail_id string, start_time timestamp_ntz")
-    detail = spark.createDataFrame([("s", "new", 2, "B"), ("s", "new", 1, "A"), ("s", "old", 1, "Z")],
-                                   "server string, task_detail_id string, line_no long, error_message string")
-    got = jobs.maintenance_plan_errors(jb, plans, subs, log, detail).collect()
-    assert [(r.job_id, r.error_text) for r in got] == [("j1", "AB")]
+    def ran(at, due=None):
+        return [(day(1, 1), None, None, None, None, at, due)]
+    found = jobs.unused_jobs(job_rows(
+        spark, ("old", {"activity": ran(day(12, 31, year=2022)), "enabled": False}), ("recent", {"activity": ran(day(1, 1, year=2023))}),
+        ("overdue", {"activity": ran(day(1, 1), day(1, 30))}), ("never ran", {"activity": ran(None)}),
+        ("kept", {"activity": ran(None), "description": "do not delete"}), ("alert", {"activity": ran(None), "alerts": ["a"]}),
+        ("no category", {"activity": ran(None), "category": None}), ("no activity", {})), day(1, 31)).collect()
+    assert {(r.job_id, r.status, r.last_run) for r in found} == {
+        ("old", "Disabled ***", day(12, 31, year=2022)), ("overdue", "Enabled", day(1, 1)), ("never ran", "Enabled", None)}
+
+
+def test_maintenance_errors_of_the_newest_runs(spark):
+    log = log_rows(spark, (4, "plan", "night_ly", "A", day(1, 2), "four"), (2, "plan", "night_ly", "B", day(1, 1), "two "),
+                   (2, "plan", "night_ly", "B", day(1, 1), "two "), (1, "plan", "night_ly", "A", day(1, 1), "old"),
+                   (5, "plan", "night_ly", "A", day(1, 2), None), (6, "plan", "clean", "A", day(1, 2), None),
+                   (3, "plan", "clean", "A", day(1, 1), "gone"))
+    named = job_rows(spark, ("a", {"name": "Night_Ly.Sub"}), ("b", {"name": "nightxly"}), ("c", {"name": "clean.A"}))
+    assert [tuple(r) for r in jobs.maintenance_plan_errors(named, log).collect()] == [("s", "a", "two four")]
 
 
 def test_package_last_error(spark):
-    steps = spark.createDataFrame([("s", "j", 1, '/FILE "\\\\share\\etl\\Load.dtsx" /X')],
-                                  "server string, job_id string, step_id int, command string")
-    ev = spark.createDataFrame([("s", 1, "Load.dtsx", "OnError", "first"), ("s", 2, "Load.dtsx", "OnError", "second"),
-                                ("s", 3, "Load.dtsx", "OnInformation", "info")],
-                               "server string, event_message_id long, package_name string, event_name string, "
-                               "message string")
-    r = jobs.package_last_error(steps, ev).first()
-    assert (r.package_name, r.message) == ("Load.dtsx", "second")
+    log = log_rows(spark, (1, "package", "load.dtsx", "OnError", day(1, 1), "first"), (2, "package", "Load.dtsx", "OnError", day(1, 1), "second"),
+                   (3, "package", "Load.dtsx", "OnWarning", day(1, 1), "warning"))
+    steps = [step(1, command='/FILE "\\\\share\\etl\\Load.DTSX" /X b.dtsx'), step(2), step(3, command="other.dtsx")]
+    found = jobs.package_last_error(job_rows(spark, ("j", {"steps": steps})), log).collect()
+    assert {(r.step_id, r.package_name, r.message) for r in found} == {(1, "Load.dtsx", "second"), (3, "other.dtsx", None)}
+
+
+def test_failed_steps_with_message_and_caller(spark):
+    plan = '/SQL "Maintenance Plans\\Nightly"'
+    failed = {"steps": [step(1, outcome=0, date=20240131)], "description": "runs the Report Server feed",
+              "alerts": ["pager", "mail"], "schedules": ["daily", "adhoc"]}
+    found = jobs.failed_job_steps(job_rows(
+        spark, ("a", {"name": "load", **failed}), ("off", {**failed, "enabled": False}),
+        ("b", {"name": "nightly", "steps": [step(1, date=20240131, command=plan, subsystem="SSIS")]}),
+        ("c", {"name": "stale", "steps": [step(1, date=20240131), step(2, outcome=0, date=20240130)]})),
+        log_rows(spark, (1, "step", "a", "1", day(1, 31), "early"), (2, "step", "a", "1", day(1, 31), "boom"),
+                 (3, "plan", "Nightly", "A", day(1, 31), "index failed"))).collect()
+    assert {tuple(r) for r in found} == {
+        ("s", "load", 1, "step 1", "Failed", day(1, 31), "Transact-SQL script (T-SQL)", "boom", f"Report Server, Alert - {alert}, Schedule - adhoc")
+        for alert in ("pager", "mail")} | {
+        ("s", "nightly", 1, "step 1", "Succeeded + Minor Errors", day(1, 31), "Maintenance Plans(SSIS)", "index failed", "")}
+
+
+def host_row(spark, counters=(), disks=(), output=()):
+    return spark.createDataFrame([("h", list(counters), list(disks), list(output))], EXTRA_TABLES["host_snapshots"])
+
+
+def test_deadlock_counter_of_padded_names(spark):
+    found = hosts.deadlock_count(host_row(spark, counters=[
+        ("h\\a", "MSSQL$A:Locks  ", "Number of Deadlocks/sec ", "_Total ", 0), ("h", "SQLServer:Locks", "Number of Deadlocks/sec", "Page", 3)]))
+    assert [tuple(r) for r in found.collect()] == [("h\\a", 0)]
 
 
 def test_disk_rounding_and_labels(spark):
-    disks = spark.createDataFrame([("h", "D:", 3, 2 * 1024 ** 3, 134217728, ""), ("h", "E:", 2, 1, 1, "usb"),
-                                   ("h", "F:", 3, 0, 0, "empty")],
-                                  "host string, caption string, drive_type int, size long, free_space long, "
-                                  "volume_name string")
-    got = {r.drive: r for r in hosts.disk_volumes(disks).collect()}
-    assert set(got) == {"D:", "F:"}
-    assert (float(got["D:"].free_space), got["D:"].label) == (0.12, "Local Disk")
-    assert got["F:"].used_pct is None
+    found = hosts.disk_volumes(host_row(spark, disks=[
+        ("D:", 3, 2 * 1024 ** 3, 134217728, ""), ("E:", 2, 1, 1, "usb"), ("F:", 3, 0, 0, "empty"), (None, 3, 1, 1, "hidden")]))
+    assert [tuple(r) for r in found.collect()] == [
+        ("h", "D:", 2.0, 0.12, "Local Disk", 93.75, 6.25), ("h", "F:", 0.0, 0.0, "empty", None, None)]
 
 
 def test_program_listing_split(spark):
-    lines = spark.createDataFrame([("h", "wmic", "", 1, "Name      Vendor    Version"),
-                                   ("h", "wmic", "", 2, "R&D Tool   Acme      1.0")],
-                                  "host string, command string, argument string, line_no long, line string")
-    got = [tuple(r) for r in hosts.installed_programs(lines).collect()]
-    assert got == [("h", "R&D Tool", "Acme", "1.0")]
+    lines = ["Name      Vendor    Version", "R&D  Tool   Acme      1.0  ", None, "   ", "0 Bare tool 1      2.1"]
+    found = hosts.installed_programs(host_row(spark, output=[("wmic", "product get name,vendor,version", lines), ("wmic", "os", ["x"])]))
+    assert [tuple(r) for r in found.collect()] == [("h", "R&D  Tool", "Acme", "1.0"), ("h", "0 Bare tool 1", "2.1", None)]
 
 
 def test_dir_listing(spark):
-    rows = [(" Volume in drive D is Data", 1), (" Directory of D:\\db", 2),
-            ("01/02/2024  03:04 PM         2,097,152 a.mdf", 3), ("               1 File(s)      2,097,152 bytes", 4)]
-    lines = spark.createDataFrame([("h", "dir", "D:", n, line) for line, n in rows],
-                                  "host string, command string, argument string, line_no long, line string")
-    got = hosts.dir_listing_ingest(lines).collect()
-    assert [(r.os_file, r.size_mb, r.dt_modified) for r in got] == [("D:\\db\\a.mdf", 2, dt.datetime(2024, 1, 2, 15, 4))]
+    def line(time, size, name):
+        return f"{time:20}{size:>18} {name}"
+    lines = [line("01/02/2024  03:04 PM", "5", "no folder"), " Volume in drive D is Data", " Directory of D:\\db ", None,
+             line("01/02/2024  12:04 AM", "2097152", "A b.mdf"), line("13/02/2024  03:04 PM", "2097152", "bad date"),
+             line("01/02/2024  03:04 PM", "<DIR>", "sub"), "               1 File(s)      2097152 bytes",
+             " Directory of D:\\db\\sub", line("01/02/2024 03:04 PM", "1", "c.ldf")]
+    found = hosts.dir_listing_ingest(host_row(spark, output=[("dir", "D:", lines)])).collect()
+    assert [(r.os_file, r.dt_modified, r.size_mb) for r in found] == [
+        ("D:\\db\\A b.mdf", day(1, 2, 0, 4), 2), ("D:\\db\\sub\\c.ldf", day(1, 2, 15, 4), 0)]
+
+
+def test_incidents_end_after_a_longer_gap(spark):
+    header = "Error: 823, Severity: {}, State: 2."
+    log = spark.createDataFrame([("h\\a", 0, n, at, "spid1", text) for n, at, text in (
+        (1, day(1, 1), header.format(24)), (1, day(1, 1), header.format(24)), (2, day(1, 1, 0, 5), header.format(16)),
+        (3, day(1, 1, 1, 1), header.format(17)))], TABLES["error_log"])
+    events = spark.createDataFrame([("h", 1, "System", 2, None, day(1, 1, 0, 30), "FailoverClustering", None),
+                                    ("h", 2, "System", 3, None, day(1, 1, 0, 45), "MSSQL", None)], TABLES["os_events"])
+    restarts = spark.createDataFrame([("h", day(1, 1, 1, 2), None, None, 18)] * 2, TABLES["trace_events"])
+    found = incidents.incident_timeline(log, events, restarts).orderBy("started_at").collect()
+    assert [tuple(r) for r in found] == [
+        ("h", day(1, 1), day(1, 1, 0, 30), 1, 1, 0, 24), ("h", day(1, 1, 1, 1), day(1, 1, 1, 2), 1, 0, 1, 17)]
 
 
 def test_collection_diagnostics_and_digest(spark):
@@ -95,33 +159,3 @@ def test_collection_diagnostics_and_digest(spark):
     slow = "Query run successfully! but execution has been taking too long({} sec)"
     digest = {r.server: (r.error_count, r.digest) for r in reports.error_digest(runs.union(runs)).collect()}
     assert digest == {"s": (2, f"ScriptB: {slow.format(61)}\nDisks: {slow.format(4)}"), "": (1, "Connect: timeout")}
-
-
-def test_failed_step_reported_at_midnight(spark):
-    jb = spark.createDataFrame([("s", "j", "Nightly load", True, "runs the report server feed", 1)],
-                               "server string, job_id string, name string, enabled boolean, description string, "
-                               "category_id int")
-    steps = spark.createDataFrame([("s", "j", 1, "load", "TSQL", "EXEC dbo.load", 0, 0, 20240131, 0)],
-                                  "server string, job_id string, step_id int, step_name string, subsystem string, "
-                                  "command string, on_success_step_id int, last_run_outcome int, last_run_date int, "
-                                  "last_run_time int")
-    history = spark.createDataFrame([("s", 7, "j", 1, 20240131, 0, "boom")],
-                                    "server string, instance_id long, job_id string, step_id int, run_date int, "
-                                    "run_time int, message string")
-    activity = spark.createDataFrame([("s", "j", 1, None, dt.datetime(2024, 1, 30), None, None, None, None)],
-                                     "server string, job_id string, session_id int, last_executed_step_id int, "
-                                     "run_requested_date timestamp_ntz, start_execution_date timestamp_ntz, "
-                                     "stop_execution_date timestamp_ntz, last_executed_step_date timestamp_ntz, "
-                                     "next_scheduled_run_date timestamp_ntz")
-    sessions = spark.createDataFrame([("s", 1, dt.datetime(2024, 1, 1))],
-                                     "server string, session_id int, agent_start_date timestamp_ntz")
-    alerts = spark.createDataFrame([("s", 1, "j", "pager")], "server string, id int, job_id string, name string")
-    schedules = spark.createDataFrame([("s", "j", 2, "daily"), ("s", "j", 1, "adhoc")],
-                                      "server string, job_id string, schedule_id int, name string")
-    errors = spark.createDataFrame([], "server string, job_id string, error_text string")
-    reach = jobs.job_step_reachability(steps)
-    start = jobs.job_last_start(steps, activity, sessions)
-    rows = jobs.failed_job_steps(jb, steps, history, alerts, schedules, reach, start, errors).collect()
-    assert [(r.outcome, r.last_run_datetime, r.message, r.caller, r.subsystem) for r in rows] == [
-        ("Failed", dt.datetime(2024, 1, 31), "boom", "Report Server, Alert - pager, Schedule - adhoc",
-         "Transact-SQL script (T-SQL)")]
