@@ -1,11 +1,11 @@
 """Removing lines that recur across documents, by log templates.
 
-Lines are sorted into a tree of fixed depth: by their number of tokens, then
-by their leading tokens. At the leaf, variable fields (tokens with a digit, an
-address or a link) are generalised, which gives the line's template. A
-template found in many documents is boilerplate; it stays in the document with
-the smallest ``doc_id`` that has it and goes from all others, so no text is
-lost altogether.
+Equal lines found in many documents are boilerplate. So are lines that differ
+only in their values (numbers, addresses, links): with the values generalised
+they have one template. Words that differ are text, not values, and a template
+needs more words than values, so table rows, bare numbers and links only go
+where the very same line stands elsewhere. A recurring line or template stays in
+the document with the smallest ``doc_id`` that has it and goes from all others.
 """
 
 from __future__ import annotations
@@ -15,27 +15,37 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.shared import stored
 
-#: A token with a digit, an at sign or a link, from its first character on.
-_VARIABLE = r"(?<!\S)(?:[^\s\d@:]*+(?::(?!//)[^\s\d@:]*+)*+(?:\d|@|://))\S*"
+#: A whole token that is one value: a link or address, a short code with a digit, or a number with its signs.
+#: Several values joined by separators, and text written without spaces, are none.
+_VALUE = (r"(?<!\S)(?:(?=\S*?(?:@|://))[!-~]++|(?=\S*?\d)[!-~&&[^,;|]]{1,40}+[,;|]?+|(?=\S*?\d)[^\s\p{L}]{1,40}+)(?!\S)")
 _FIELD = "<*>"
+#: The start of a word, as opposed to a value or a sign.
+_WORD = r"(?<!\S)[^\s\p{L}]*+\p{L}"
+#: Words that a template has at least.
+_LEAST_WORDS = 3
 
 
-def templates(text: Column, depth: int) -> Column:
-    """For each line of ``text`` the hash of its path in the tree; null for blank lines."""
-    general = F.when(text.rlike(r"[\d@]|://"), F.regexp_replace(text, _VARIABLE, _FIELD)).otherwise(text)
+def line_keys(text: Column) -> Column:
+    """For each line of ``text`` a hash of the line (``same``) and of its template (``like``).
 
-    def path(line: Column) -> Column:
-        line = F.trim(line)
-        tokens = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-        leading = F.substring_index(line, " ", depth)
-        return F.when(line != "", F.xxhash64(tokens, leading, line))
+    Both are null for blank lines, ``like`` also where no value can be generalised.
+    """
+    general = F.when(text.rlike(r"[\d@]|://"), F.regexp_replace(text, _VALUE, _FIELD)).otherwise(text)
+
+    def keys(line: Column, template: Column) -> Column:
+        fields = (F.length(template) - F.length(F.replace(template, F.lit(_FIELD), F.lit("")))) / len(_FIELD)
+        words = F.regexp_count(template, F.lit(_WORD))
+        return F.struct(F.when(F.trim(line) != "", F.xxhash64(F.trim(line))).alias("same"),
+                        F.when((line != template) & (words >= _LEAST_WORDS) & (words > fields),
+                               F.xxhash64(F.trim(template), F.lit(_FIELD))).alias("like"))
 
-    return F.transform(F.split(general, "\n"), path)
+    return F.zip_with(F.split(text, "\n"), F.split(general, "\n"), keys)
 
 
-def _marked(docs: DataFrame, min_docs: int, depth: int) -> tuple[DataFrame, str]:
+def _marked(docs: DataFrame, min_docs: int) -> tuple[DataFrame, str]:
     """``docs`` with one more column: the lines left, their number before, and how many were dropped."""
-    seen = stored(docs.select("doc_id", F.array_distinct(templates(F.col("text"), depth)).alias("keys"))
+    keys = line_keys(F.col("text"))
+    seen = stored(docs.select("doc_id", F.array_distinct(F.concat(keys["same"], keys["like"])).alias("keys"))
                   .filter("doc_id is not null"), "line-templates")
     lines = seen.select("doc_id", F.explode("keys").alias("key")).filter("key is not null")
     recurring = stored(lines.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
@@ -48,12 +58,17 @@ def _marked(docs: DataFrame, min_docs: int, depth: int) -> tuple[DataFrame, str]
     left, right = docs.alias("d"), drops.alias("r")
     both = left.join(right, F.col("d.doc_id") == F.col("r.doc_id"), "left")
     text, gone = F.col("d.text"), F.col("r.drops")
-    pairs = F.arrays_zip(F.split(text, "\n").alias("line"), templates(text, depth).alias("key"))
-    kept = F.when(gone.isNotNull(), F.filter(pairs, lambda x: x["key"].isNull() | ~F.array_contains(gone, x["key"])))
+    pairs = F.arrays_zip(F.split(text, "\n").alias("line"), line_keys(text).alias("keys"))
+
+    def stays(pair: Column) -> Column:
+        return ~(F.coalesce(F.array_contains(gone, pair["keys"]["same"]), F.lit(False))
+                 | F.coalesce(F.array_contains(gone, pair["keys"]["like"]), F.lit(False)))
+
+    kept = F.when(gone.isNotNull(), F.filter(pairs, stays))
     return both.select("d.*", F.struct(F.size(F.split(text, "\n")).alias("total"), kept["line"].alias("kept")).alias(name)), name
 
 
-def recurring_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3) -> DataFrame:
+def recurring_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """Clean every text and say what went.
 
     ``docs`` needs ``doc_id`` and ``text``. Returns one row per input row:
@@ -62,7 +77,7 @@ def recurring_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3) -> Data
     dropped. Rows with a null ``doc_id`` are left as they are and don't count;
     other rows count one document each, also if they repeat an id.
     """
-    marked, name = _marked(docs.select("doc_id", "text"), min_docs, depth)
+    marked, name = _marked(docs.select("doc_id", "text"), min_docs)
     total, kept = F.col(f"{name}.total"), F.col(f"{name}.kept")
     return marked.select(
         "doc_id", F.coalesce(F.array_join(kept, "\n"), "text").alias("text"),
@@ -70,13 +85,13 @@ def recurring_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3) -> Data
         F.coalesce(total - F.size(F.when(kept.isNotNull(), kept)), F.lit(0)).cast("long").alias("n_dropped"))
 
 
-def without_recurring_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3) -> DataFrame:
+def without_recurring_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """``docs`` with all its columns, without recurring lines.
 
     Documents of which nothing but white space is left are removed: all their
-    lines stand in other documents. ``n_chars``, if there, follows the text.
+    lines, or lines of their templates, stand in other documents. ``n_chars``, if there, follows the text.
     """
-    marked, name = _marked(docs, min_docs, depth)
+    marked, name = _marked(docs, min_docs)
     kept = F.col(f"{name}.kept")
     text = F.coalesce(F.array_join(kept, "\n"), "text")
     changed = {"text": text}

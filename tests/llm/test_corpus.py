@@ -154,6 +154,16 @@ def test_recurring_lines_stay_in_the_first_document(spark, odd):
     assert same.filter("n_dropped > 0").count() == 0 and same.count() == odd.count() == without_recurring_lines(odd).count()
 
 
+def test_lines_without_fixed_text_stay_unless_equal(spark):
+    # made-up rows, numbers, links and unspaced text that differ from document to document
+    lines = ["name{i},{i},blue", "{i}", "https://site.example/{i}", "第{i}段文字只在这里出现", "| {i} | 7 | {i}5 |", "day {i} {i}1 {i}2 of it"]
+    rows = [(i, "\n".join(x.format(i=i) for x in lines), "s") for i in range(12)] + [(20 + i, f"77,88\nown {prose(i)}", "s") for i in range(12)]
+    found = {r.doc_id: r.text for r in recurring_lines(docs(spark, rows)).collect()}
+    assert all(found[i] == rows[i][1] for i in range(12))
+    assert found[20] == rows[12][1] and all(found[20 + i] == f"own {prose(i)}" for i in range(1, 12))
+    assert without_recurring_lines(docs(spark, rows)).count() == len(rows)
+
+
 def test_rule_counts_match_brute_force(spark, odd):
     again = prose(4, 12)
     rows = [(10, f"{again}\n{again}\n\n{again} tail | # $", "s"), (11, "a " * 30, "s"), (12, prose(5, 300), "s"),
