@@ -1,6 +1,7 @@
 """Removing lines that recur across documents, by log templates.
 
-Equal lines found in many documents are boilerplate. So are lines that differ
+A long line found in two documents was copied; short ones must recur in many
+documents to count as boilerplate. So must lines that differ
 only in their values (numbers, addresses, links): with the values generalised
 they have one template. Words that differ are text, not values, and a template
 needs more words than values, so table rows, bare numbers and links only go
@@ -23,19 +24,24 @@ _FIELD = "<*>"
 _WORD = r"(?<!\S)[^\s\p{L}]*+\p{L}"
 #: Words that a template has at least.
 _LEAST_WORDS = 3
+#: Characters from which on an equal line is a copy, not a phrase that two authors may both write.
+LONG = 100
 
 
 def line_keys(text: Column) -> Column:
-    """For each line of ``text`` a hash of the line (``same``) and of its template (``like``).
+    """For each line of ``text`` a hash of the line and of its template.
 
-    Both are null for blank lines, ``like`` also where no value can be generalised.
+    The line's hash is in ``long`` or ``same`` by its length. Blank lines have
+    none, and ``like``, the template's, is null where no value can be generalised.
     """
     general = F.when(text.rlike(r"[\d@]|://"), F.regexp_replace(text, _VALUE, _FIELD)).otherwise(text)
 
     def keys(line: Column, template: Column) -> Column:
         fields = (F.length(template) - F.length(F.replace(template, F.lit(_FIELD), F.lit("")))) / len(_FIELD)
         words = F.regexp_count(template, F.lit(_WORD))
-        return F.struct(F.when(F.trim(line) != "", F.xxhash64(F.trim(line))).alias("same"),
+        own = F.trim(line)
+        return F.struct(F.when(F.length(own) >= LONG, F.xxhash64(own)).alias("long"),
+                        F.when(F.length(own).between(1, LONG - 1), F.xxhash64(own)).alias("same"),
                         F.when((line != template) & (words >= _LEAST_WORDS) & (words > fields),
                                F.xxhash64(F.trim(template), F.lit(_FIELD))).alias("like"))
 
@@ -45,11 +51,15 @@ def line_keys(text: Column) -> Column:
 def _marked(docs: DataFrame, min_docs: int) -> tuple[DataFrame, str]:
     """``docs`` with one more column: the lines left, their number before, and how many were dropped."""
     keys = line_keys(F.col("text"))
-    seen = stored(docs.select("doc_id", F.array_distinct(F.concat(keys["same"], keys["like"])).alias("keys"))
+    seen = stored(docs.select("doc_id", F.array_distinct(keys["long"]).alias("long"),
+                              F.array_distinct(F.concat(keys["same"], keys["like"])).alias("short"))
                   .filter("doc_id is not null"), "line-templates")
-    lines = seen.select("doc_id", F.explode("keys").alias("key")).filter("key is not null")
-    recurring = stored(lines.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
-                       .filter(F.col("n") >= min_docs).drop("n"), "line-recurring")
+    sides = F.explode(F.array(F.struct(F.lit(min(2, min_docs)).alias("least"), F.col("long").alias("keys")),
+                              F.struct(F.lit(min_docs).alias("least"), F.col("short").alias("keys"))))
+    lines = (seen.select("doc_id", sides.alias("side")).select("doc_id", "side.least", F.explode("side.keys").alias("key"))
+             .filter("key is not null"))
+    recurring = stored(lines.groupBy("key", "least").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
+                       .filter("n >= least").select("key", "first_id"), "line-recurring")
     drops = stored(lines.join(recurring, "key").filter("doc_id <> first_id").groupBy("doc_id")
                    .agg(F.collect_set("key").alias("drops")), "line-drops")
     name = "lines"
@@ -61,7 +71,8 @@ def _marked(docs: DataFrame, min_docs: int) -> tuple[DataFrame, str]:
     pairs = F.arrays_zip(F.split(text, "\n").alias("line"), line_keys(text).alias("keys"))
 
     def stays(pair: Column) -> Column:
-        return ~(F.coalesce(F.array_contains(gone, pair["keys"]["same"]), F.lit(False))
+        own = F.coalesce(pair["keys"]["long"], pair["keys"]["same"])
+        return ~(F.coalesce(F.array_contains(gone, own), F.lit(False))
                  | F.coalesce(F.array_contains(gone, pair["keys"]["like"]), F.lit(False)))
 
     kept = F.when(gone.isNotNull(), F.filter(pairs, stays))
@@ -73,7 +84,8 @@ def recurring_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``. Returns one row per input row:
     ``doc_id``, ``text`` without the dropped lines, ``n_lines`` (before) and
-    ``n_dropped``. A null text stays null with 0 lines. Blank lines are never
+    ``n_dropped``. Lines of ``LONG`` characters go from the second document on,
+    shorter ones and templates if ``min_docs`` documents have them. A null text stays null with 0 lines. Blank lines are never
     dropped. Rows with a null ``doc_id`` are left as they are and don't count;
     other rows count one document each, also if they repeat an id.
     """

@@ -164,6 +164,12 @@ def test_lines_without_fixed_text_stay_unless_equal(spark):
     assert without_recurring_lines(docs(spark, rows)).count() == len(rows)
 
 
+def test_long_lines_go_from_the_second_document_on(spark):
+    rows = [(i, f"{prose(i)}\n{prose(99)}\nShort line", "s") for i in range(2)]
+    found = {i: (text, dropped) for i, text, _, dropped in recurring_lines(docs(spark, rows)).collect()}
+    assert found == {0: (rows[0][1], 0), 1: (f"{prose(1)}\nShort line", 1)}
+
+
 def test_rule_counts_match_brute_force(spark, odd):
     again = prose(4, 12)
     rows = [(10, f"{again}\n{again}\n\n{again} tail | # $", "s"), (11, "a " * 30, "s"), (12, prose(5, 300), "s"),
