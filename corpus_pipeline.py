@@ -29,17 +29,28 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return without_recurring_lines(docs)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that is never null and that only equal documents share."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text", "source", F.col("text").isNull()))
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near copies; repeated rows count as copies too."""
-    groups = similar_texts(docs.select("doc_id", "text"), width=5, similarity=0.8)
-    first = groups.filter("doc_id = component_id or doc_id is null").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near copies; repeated rows count as copies too."""
+    keyed = with_key(docs)
+    groups = similar_texts(keyed.select(F.col("row_key").alias("doc_id"), "text"), width=5, similarity=0.8)
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    ids = keyed.select("row_key", "doc_id").distinct()
+    first = groups.join(ids, "row_key").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")).select("first.row_key")
+    return keyed.dropDuplicates(["row_key"]).join(first, "row_key", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents to meet the sources' weights, in the order of training."""
-    turns = training_plan(docs).select(F.col("doc_id").alias("turn_of"), F.explode("times").alias("turn_at"))
-    mixed = docs.join(turns, F.col("doc_id") == F.col("turn_of"))
+    keyed = with_key(docs)
+    plan = training_plan(keyed.select(F.col("row_key").alias("doc_id"), "text", "source"))
+    turns = plan.select(F.col("doc_id").alias("row_key"), F.explode("times").alias("turn_at"))
+    mixed = keyed.dropDuplicates(["row_key"]).join(turns, "row_key")  # equal rows have their turns in the plan
     return mixed.repartitionByRange("turn_at").sortWithinPartitions("turn_at", "doc_id").select(*docs.columns)
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fleetscope.llm import bpe, language_models, quality_classifier, token_files
 from fleetscope.llm.components import connected_components
 from fleetscope.llm.curriculum import training_plan
@@ -251,3 +252,15 @@ def test_operators_take_odd_and_empty_tables(spark, odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     manifest = token_files.write_token_files(odd.limit(0), checkpoint_root(spark), bpe.read_model(path), end_id=2)
     assert token_files.read_token_files(manifest).count() == 0
+
+
+def test_pipeline_stages_keep_documents_with_null_and_repeated_ids(spark):
+    texts = [(None, 1), (None, 2), (5, 3), (5, 4), (5, 3), (6, 3), (7, 1)]
+    table = docs(spark, [(i, prose(k), "s") for i, k in texts])
+    kept = corpus_pipeline.keep_one_of_similar(spark, corpus_pipeline.drop_recurring_lines(spark, table.filter("doc_id is null or doc_id = 5"), ""), "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, prose(1)), (0, prose(2)), (5, prose(3)), (5, prose(4))])
+    kept = corpus_pipeline.keep_one_of_similar(spark, table, "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(7, prose(1)), (0, prose(2)), (5, prose(3)), (5, prose(4))])
+    mixed = corpus_pipeline.mix_sources(spark, table, "")
+    assert mixed.columns == table.columns and {(r.doc_id, r.text) for r in mixed.collect()} == {(i, prose(k)) for i, k in texts}
+    assert mixed.count() == sum(len(r.times) for r in training_plan(table).collect())
