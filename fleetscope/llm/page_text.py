@@ -43,20 +43,31 @@ _ROLES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "bread
           "promo", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe"}
 
 
-def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
+#: Words that make a class name tell a state of the page, such as ``no-sidebar`` or ``comments-open``.
+_STATES = {"no", "has", "with", "without", "open", "closed", "enabled", "disabled"}
+
+
+def _role(name: str, attributes: str, in_article: bool) -> str:
+    """``aside``, ``maybe`` (by a part of a class name) or nothing."""
+    if name in _MAIN or name in ("html", "body"):
+        return ""
     if name in _ASIDE or name == "header" and not in_article:
-        return True
-    return any(not _ROLES.isdisjoint(re.split(r"[^a-z]+", m[1].lower())) for m in _NAMES.finditer(attributes))
+        return "aside"
+    names = {n for m in _NAMES.finditer(attributes) for n in m[1].strip("\"'").lower().split()}
+    if not _ROLES.isdisjoint(names):
+        return "aside"
+    parts = [set(re.split(r"[^a-z]+", n)) for n in names]
+    return "maybe" if any(p & _ROLES and not p & _STATES for p in parts) else ""
 
 
 def page_blocks(page: str) -> list[tuple[list[str], str]]:
     """Words of each block of a page with its kind: ``main``, ``aside`` or ``open`` (not marked)."""
-    blocks, words, holders, at = [], [], [], 0
-    kind = "open"
+    blocks, words, holders, at = [], [], [0], 0
+    elements = [("", -1, "")]  # name, parent and role of each holder; the first is the page
 
     def close() -> None:
         if words and (text := html.unescape("".join(words)).split()):
-            blocks.append((text, kind))
+            blocks.append((text, holders[-1]))
         words.clear()
 
     while tag := _TAG.search(page, at):
@@ -78,16 +89,44 @@ def page_blocks(page: str) -> list[tuple[list[str], str]]:
         if name not in _HOLDERS:
             continue
         if tag[1]:
-            names = [n for n, _ in holders]
+            names = [elements[h][0] for h in holders]
             if name in names:
                 del holders[len(names) - 1 - names[::-1].index(name):]
         elif not tag[3].endswith("/"):
-            own = "aside" if kind == "aside" or _is_aside(name, tag[3], kind == "main") else "main" if name in _MAIN else kind
-            holders.append((name, own))
-        kind = holders[-1][1] if holders else "open"
+            in_article = any(elements[h][0] in _MAIN for h in holders)
+            elements.append((name, holders[-1], _role(name, tag[3], in_article)))
+            holders.append(len(elements) - 1)
     words.append(page[at:])
     close()
-    return blocks
+    kinds = _kinds(elements, blocks)
+    return [(text, kinds[h]) for text, h in blocks]
+
+
+def _kinds(elements: list[tuple[str, int, str]], blocks: list[tuple[list[str], int]]) -> list[str]:
+    """Kind of each element. One that may be an aside is none if it holds the page's article."""
+    aside = [False] * len(elements)
+    size = [0] * len(elements)
+    for k, (_, parent, role) in enumerate(elements):
+        aside[k] = role == "aside" or parent >= 0 and aside[parent]
+    for text, k in blocks:
+        size[k] += 0 if aside[k] else len(text)
+    for k in range(len(elements) - 1, 0, -1):  # parents stand before their children
+        size[elements[k][1]] += size[k]
+    # the largest marked article, or else every element with most of the page's words
+    article = max((k for k, e in enumerate(elements) if e[0] in _MAIN and size[k]), key=size.__getitem__, default=None)
+    if article is None:
+        holds = {k for k in range(len(elements)) if 2 * size[k] > size[0]}
+    else:
+        holds = set()
+        while article >= 0:
+            holds.add(article)
+            article = elements[article][1]
+    kinds = []
+    for k, (name, parent, role) in enumerate(elements):
+        above = kinds[parent] if parent >= 0 else "open"
+        beside = above == "aside" or role == "aside" or role == "maybe" and k not in holds
+        kinds.append("aside" if beside else "main" if name in _MAIN else above)
+    return kinds
 
 
 def repeated_words(pages: list[list[list[str]]]) -> list[np.ndarray]:

@@ -14,7 +14,7 @@ from fleetscope.llm.components import connected_components
 from fleetscope.llm.curriculum import training_plan
 from fleetscope.llm.divergence_rules import quality_rules
 from fleetscope.llm.line_templates import recurring_lines, without_recurring_lines
-from fleetscope.llm.page_text import main_text, repeated_words
+from fleetscope.llm.page_text import main_text, page_blocks, repeated_words
 from fleetscope.llm.shingle_join import similar_texts
 from fleetscope.llm.vector_links import near_vectors
 from fleetscope.session import checkpoint_root
@@ -232,6 +232,19 @@ def test_page_text_drops_marked_and_repeated_parts(spark):
     assert [found[i].text for i in (7, 8, 9)] == [f"{notice}\ntwo", "", "plain < text"]
 
 
+def seen(page):
+    return " ".join(w for words, kind in page_blocks(page) if kind != "aside" for w in words)
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><p>{}</p></body>", "<div class='content no-sidebar'><p>{}</p></div>",
+    "<article class='comments-open'>{}</article>", "<main id=menu>{}</main>",
+    "<div class='share-page'><article>{}</article></div><div class='user-comments'>" + "nice " * 200 + "</div>",
+    "<div class='banner-layout'><p>{}</p></div><div class='sidebar'>x</div>"])
+def test_class_words_do_not_hide_the_article(page):
+    assert seen(page.format(prose(1))) == prose(1)
+
+
 def test_repeated_words_match_brute_force():
     draw = random.Random(1)
     pages = [[[draw.choice("abc") for _ in range(draw.randrange(40))]] for _ in range(12)]
