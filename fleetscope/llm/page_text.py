@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby, islice
 
@@ -31,7 +32,10 @@ ROUNDS = 3
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_UNSEEN = {"head", "script", "style", "noscript", "template", "iframe", "svg", "textarea", "select", "button"}
+#: Elements whose content is plain text up to their closing tag.
+_RAW = {"script", "style", "iframe", "textarea"}
+_UNSEEN = _RAW | {"head", "noscript", "template", "svg", "select", "button"}
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog"}
 _MAIN = {"article", "main"}
 _HOLDERS = _ASIDE | _MAIN | {"body", "header", "section", "div", "ul", "ol", "dl", "table", "figure", "blockquote"}
@@ -60,9 +64,41 @@ def _role(name: str, attributes: str, in_article: bool) -> str:
     return "maybe" if any(p & _ROLES and not p & _STATES for p in parts) else ""
 
 
+def _end_of(page: str, at: int, name: str, opened: Counter[str]) -> int:
+    """Where the unseen element that begins before ``at`` ends.
+
+    Without its closing tag it ends at the first block inside it, or else where its parent ends.
+    """
+    if name in _RAW or name == "head":
+        end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+        return end.end() if end else at if name == "head" else len(page)
+    inside, block = [], None
+    while tag := _TAG.search(page, at):
+        at, other = tag.end(), (tag[2] or "").lower()
+        if not other or other in _VOID or not tag[1] and tag[3].endswith("/"):
+            continue
+        if not tag[1]:
+            if other == name and name in ("button", "select"):  # these never nest
+                return tag.start() if block is None else block
+            if other in _RAW:
+                at = _end_of(page, at, other, opened)
+                continue
+            if block is None and other in _BLOCKS:
+                block = tag.start()
+            inside.append(other)
+        elif other in inside:
+            del inside[len(inside) - 1 - inside[::-1].index(other):]
+        elif other == name:
+            return at
+        elif opened[other] > 0:
+            return tag.start() if block is None else block
+    return len(page) if block is None else block
+
+
 def page_blocks(page: str) -> list[tuple[list[str], str]]:
     """Words of each block of a page with its kind: ``main``, ``aside`` or ``open`` (not marked)."""
     blocks, words, holders, at = [], [], [0], 0
+    opened: Counter[str] = Counter()
     elements = [("", -1, "")]  # name, parent and role of each holder; the first is the page
 
     def close() -> None:
@@ -77,10 +113,12 @@ def page_blocks(page: str) -> list[tuple[list[str], str]]:
         if not name:
             continue
         if name in _UNSEEN and not tag[1]:
-            end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
-            at = end.end() if end else at if name == "head" else len(page)
+            if name in _RAW or not tag[3].endswith("/"):
+                at = _end_of(page, at, name, opened)
             words.append(" ")
             continue
+        if name not in _VOID:
+            opened[name] = max(opened[name] + (-1 if tag[1] else 1), 0)
         if name not in _BLOCKS:
             if name == "br":
                 words.append(" ")

@@ -245,6 +245,14 @@ def test_class_words_do_not_hide_the_article(page):
     assert seen(page.format(prose(1))) == prose(1)
 
 
+@pytest.mark.parametrize("page", [
+    "<svg class='icon'/><p>{}</p><svg><path/></svg>", "<div><button>Go</div><p>{}</p><button>Go</button>",
+    "<div><select><option>a</div><p>{}</p>", "<button>Go<p>{}</p>", "<p><span><button>Go</span>{}</p>",
+    "<button><div>Go</div></button>{}<script>if (a) '<p>never closed'"])
+def test_unclosed_elements_do_not_hide_the_text_after_them(page):
+    assert seen(page.format(prose(1))) == prose(1)
+
+
 def test_repeated_words_match_brute_force():
     draw = random.Random(1)
     pages = [[[draw.choice("abc") for _ in range(draw.randrange(40))]] for _ in range(12)]
