@@ -1,15 +1,12 @@
-"""Main text of web pages, with a suffix array per host.
-
-The pages of a host share menus, notices and footers. Their words are put one
-after another, and a suffix array, sorted to the length of a run, shows which
-runs of words also stand on another page of the host. Text in such runs is
-boilerplate unless the page marks it as its article: an article that is
-published twice, or a passage that many articles quote, stays whole. Elements
-that declare another role (navigation, footer, advert, form, comments) go in
-any case, also on hosts with a single page.
-
-A host's pages stand next to each other in the order of a hash and are
-compared in runs of ``SHARD`` pages, so a large host spreads over many tasks.
+"""Main text of web pages, compared over each host.
+
+The pages of a host share menus, notices and footers. Every run of ``RUN`` words
+has a hash, and the hashes that several pages of a host have show which text is
+repeated, however many pages the host has. Repeated text is boilerplate unless
+the page marks it as its article: an article that is published twice, or a
+passage that many articles quote, stays whole. Elements that declare another
+role (navigation, footer, advert, form, comments) go in any case, also on hosts
+with a single page.
 """
 
 from __future__ import annotations
@@ -18,17 +15,17 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Pages of one host that share a suffix array.
-SHARD = 256
-#: Rounds of doubling: runs have 2 ** ROUNDS words.
-ROUNDS = 3
+from fleetscope.llm.shared import stored
+from fleetscope.llm.words import joined, mix, word_hashes
+
+#: Words of a run.
+RUN = 8
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -167,49 +164,30 @@ def _kinds(elements: list[tuple[str, int, str]], blocks: list[tuple[list[str], i
     return kinds
 
 
-def repeated_words(pages: list[list[list[str]]]) -> list[np.ndarray]:
-    """For each page which of its words stand in a run that another page has too.
-
-    A page is a list of blocks; runs may span blocks.
-    """
-    streams = [[w for block in page for w in block] for page in pages]
-    ids: dict[str, int] = {}
-    tokens = [ids.setdefault(w, len(ids)) for s in streams for w in [*s, None]]
-    tokens = np.array(tokens, dtype=np.int64)
-    page = np.repeat(np.arange(len(streams)), [len(s) + 1 for s in streams])
-    ends = np.flatnonzero(np.append(page[1:] != page[:-1], True))
-    tokens[ends] = len(ids) + np.arange(len(ends))  # no run goes beyond its page
-    rank = np.unique(tokens, return_inverse=True)[1]
-    for k in range(ROUNDS):
-        following = np.append(rank[1 << k:], np.full(min(1 << k, len(rank)), -1))[: len(rank)]
-        rank = np.unique(rank * (len(rank) + 1) + following + 1, return_inverse=True)[1]
-    suffixes = np.argsort(rank, kind="stable")  # equal runs are neighbours, and within them pages ascend
-    first = np.flatnonzero(np.append(True, rank[suffixes][1:] != rank[suffixes][:-1]))
-    last = np.append(first[1:], len(suffixes)) - 1
-    shared = page[suffixes[first]] != page[suffixes[last]]
-    starts = np.flatnonzero(shared[rank])
-    change = np.zeros(len(tokens) + (1 << ROUNDS) + 1, dtype=np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + (1 << ROUNDS), -1)
-    covered = np.cumsum(change)[: len(tokens)] > 0
-    return [c[:-1] for c in np.split(covered, ends[:-1] + 1)]
-
-
-def _main_texts(pages: list[str]) -> list[tuple[str, int]]:
-    """Main text of each page of a host and how many of its words other pages repeat."""
-    parsed = [page_blocks(p) for p in pages]
-    out = []
-    for blocks, covered in zip(parsed, repeated_words([[words for words, _ in b] for b in parsed])):
-        texts, at = [], 0
-        for words, kind in blocks:
-            own = covered[at: at + len(words)]
-            at += len(words)
-            if kind == "open":
-                words = [w for w, gone in zip(words, own) if not gone]
-            if kind != "aside" and words:
-                texts.append(" ".join(words))
-        out.append(("\n".join(texts), int(covered.sum())))
-    return out
+def run_hashes(blocks: list[tuple[list[str], str]], host: int) -> np.ndarray:
+    """Hashes of all runs of a page's words on its host, in order; runs may span blocks."""
+    data = np.frombuffer(" ".join(w for words, _ in blocks for w in words).encode("utf-8", "replace"), dtype=np.uint8)
+    words, _ = word_hashes(data, np.array([0, len(data)]))
+    runs = joined(words, RUN) if len(words) >= RUN else words[:0]
+    return mix(runs ^ np.array(host, dtype=np.int64).view(np.uint64)).view(np.int64)
+
+
+def _main_text(blocks: list[tuple[list[str], str]], runs: np.ndarray, repeated: np.ndarray) -> tuple[str, int]:
+    """Main text of a page and how many of its words stand in repeated runs."""
+    change = np.zeros(sum(len(words) for words, _ in blocks) + RUN + 1, dtype=np.int64)
+    starts = np.flatnonzero(np.isin(runs, repeated))
+    change[starts] += 1
+    change[starts + RUN] -= 1
+    covered = np.cumsum(change) > 0
+    texts, at = [], 0
+    for words, kind in blocks:
+        own = covered[at: at + len(words)]
+        at += len(words)
+        if kind == "open":
+            words = [w for w, gone in zip(words, own) if not gone]
+        if kind != "aside" and words:
+            texts.append(" ".join(words))
+    return "\n".join(texts), int(covered.sum())
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -218,26 +196,36 @@ def main_text(pages: DataFrame) -> DataFrame:
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are
     ignored. Returns per row ``page_id``, ``url``, ``text`` (one line per
     block, empty if there is none), ``n_chars`` and ``n_repeated`` (words of
-    the page that other pages of its host have in the same run). A null page
-    is empty; pages without a host are compared with each other.
+    the page that other pages of its host have in the same run, A-Z in either
+    case). A null page is empty; pages without a host are compared with each
+    other. Equal rows are one page.
     """
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for page, host, text in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html"))):
+                runs = np.unique(run_hashes(page_blocks(text or ""), host))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(runs), page)), pa.array(runs)], names=["page", "run"])
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pieces() -> Iterator[tuple]:
-            for batch in batches:
-                yield from zip(*(c.to_pylist() for c in batch.columns))
-
-        for _, run in groupby(pieces(), key=lambda row: row[0]):
-            run = iter(run)
-            while shard := list(islice(run, SHARD)):
-                _, ids, urls, texts = zip(*shard)
-                found, repeated = zip(*_main_texts([t or "" for t in texts]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(found, pa.string()),
-                     pa.array(map(len, found), pa.int64()), pa.array(repeated, pa.int64())],
-                    names=["page_id", "url", "text", "n_chars", "n_repeated"])
+        for batch in batches:
+            found = []
+            repeated = batch.column("repeated")
+            for k, (host, text) in enumerate(zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())):
+                blocks = page_blocks(text or "")
+                known = repeated[k].values.to_numpy() if repeated[k].is_valid else np.zeros(0, dtype=np.int64)
+                found.append(_main_text(blocks, run_hashes(blocks, host) if len(known) else known, known))
+            texts, counts = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
+                 pa.array(map(len, texts), pa.int64()), pa.array(counts, pa.int64())],
+                names=["page_id", "url", "text", "n_chars", "n_repeated"])
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.\-]*://([^/?#]*)", 1))
-    rows = pages.select(host.alias("host"), F.col("page_id").cast("long"), "url", F.col("html").cast("string"),
-                        F.xxhash64("page_id", "url").alias("draw"))
-    return (rows.repartitionByRange("host", "draw").sortWithinPartitions("host", "draw").drop("draw")
-            .mapInArrow(extract, "page_id long, url string, text string, n_chars long, n_repeated long"))
+    rows = pages.select(F.xxhash64("page_id", "url", "html").alias("page"), F.xxhash64(host).alias("host"),
+                        F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
+    runs = stored(rows.select("page", "host", "html").mapInArrow(runs_of, "page long, run long"), "page-runs")
+    shared = stored(runs.groupBy("run").agg(F.min("page").alias("a"), F.max("page").alias("b"))
+                    .filter("a <> b").select("run"), "page-shared-runs")
+    repeated = stored(runs.join(shared, "run").groupBy("page").agg(F.collect_set("run").alias("repeated")), "page-repeated")
+    return rows.join(repeated, "page", "left").select("host", "page_id", "url", "html", "repeated").mapInArrow(
+        extract, "page_id long, url string, text string, n_chars long, n_repeated long")

@@ -48,7 +48,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mix(sums + lengths.astype(np.uint64)), np.searchsorted(starts, offsets)
 
 
-def _joined(words: np.ndarray, width: int) -> np.ndarray:
+def joined(words: np.ndarray, width: int) -> np.ndarray:
     """One hash for every run of ``width`` consecutive words."""
     out = words[: len(words) - width + 1].copy()
     for j in range(1, width):
@@ -64,11 +64,11 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     """
     for _, data, offsets in text_slices(column):
         words, first = word_hashes(data, offsets)
-        runs = _joined(words, width) if len(words) >= width else words[:0]
+        runs = joined(words, width) if len(words) >= width else words[:0]
         for a, b in zip(first[:-1], first[1:]):
             if b - a >= width:
                 yield np.unique(runs[a: b - width + 1])
             elif b > a:
-                yield mix(_joined(words[a:b], b - a) + np.uint64(b - a))
+                yield mix(joined(words[a:b], b - a) + np.uint64(b - a))
             else:
                 yield words[:0]

@@ -14,7 +14,7 @@ from fleetscope.llm.components import connected_components
 from fleetscope.llm.curriculum import training_plan
 from fleetscope.llm.divergence_rules import quality_rules
 from fleetscope.llm.line_templates import recurring_lines, without_recurring_lines
-from fleetscope.llm.page_text import main_text, page_blocks, repeated_words
+from fleetscope.llm.page_text import main_text, page_blocks
 from fleetscope.llm.shingle_join import similar_texts
 from fleetscope.llm.vector_links import near_vectors
 from fleetscope.session import checkpoint_root
@@ -253,14 +253,23 @@ def test_unclosed_elements_do_not_hide_the_text_after_them(page):
     assert seen(page.format(prose(1))) == prose(1)
 
 
-def test_repeated_words_match_brute_force():
+def test_repeated_words_of_a_large_host_match_brute_force(spark):
     draw = random.Random(1)
-    pages = [[[draw.choice("abc") for _ in range(draw.randrange(40))]] for _ in range(12)]
-    runs = [{tuple(p[0][k: k + 8]) for k in range(len(p[0]) - 7)} for p in pages]
-    for n, (page, found) in enumerate(zip(pages, repeated_words(pages))):
-        others = set().union(*(r for m, r in enumerate(runs) if m != n))
-        covered = {j for k in range(len(page[0]) - 7) if tuple(page[0][k: k + 8]) in others for j in range(k, k + 8)}
-        assert set(np.flatnonzero(found)) == covered
+    pages = [[draw.choice("abc") for _ in range(draw.randrange(40))] for _ in range(12)]
+    pages[6:6] = [[f"w{n}x{k}" for k in range(12)] for n in range(600)]
+    pages[0] += (notice := "this notice stands on the first and the last page".split())
+    pages[-1] += notice
+    runs = [{tuple(p[k: k + 8]) for k in range(len(p) - 7)} for p in pages]
+    has = {}
+    for n, own in enumerate(runs):
+        for run in own:
+            has.setdefault(run, set()).add(n)
+    rows = [(n, "http://h.example/", " ".join(p)) for n, p in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: (r.text, r.n_repeated) for r in main_text(table.repartition(7)).collect()}
+    for n, page in enumerate(pages):
+        covered = {j for k in range(len(page) - 7) if len(has[tuple(page[k: k + 8])]) > 1 for j in range(k, k + 8)}
+        assert found[n] == (" ".join(w for j, w in enumerate(page) if j not in covered), len(covered))
 
 
 def test_operators_take_odd_and_empty_tables(spark, odd):
