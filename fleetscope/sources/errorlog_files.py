@@ -4,7 +4,8 @@ Layout: one folder per server and archive,
 ``<root>/server_key=<server, '\\' written as '@'>/archive=<n>/<files>``.
 A record starts ``yyyy-MM-dd HH:mm:ss[.fraction] <process> <text>``;
 a line that does not start with a timestamp continues the record before it
-(stack dumps and other multi-line messages). UTF-16 files with a byte-order
+(stack dumps and other multi-line messages). The process may be empty. A large
+log is several files, in the order of their names, each beginning with a record. UTF-16 files with a byte-order
 mark and UTF-8 files are both read.
 """
 
@@ -13,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-RECORD_REGEX = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{1,6})?) (\S+) ([\s\S]*)$"
+RECORD_REGEX = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{1,6})?) (\S*) ([\s\S]*)$"
+
+#: Records of a rendered file.
+FILE_RECORDS = 100_000
 
 
 def decode_log(content):
@@ -26,7 +30,7 @@ def decode_log(content):
 def errorlog_ingest(log_files: DataFrame) -> DataFrame:
     """Rows ``server, archive_no, line_no, log_date, process_info, text``
     from ``log_files`` (``path``, ``content``) as read by the binaryFile
-    source. ``line_no`` is the record's position in its file."""
+    source. ``line_no`` is the record's position in its log, over all its files."""
     server_key = F.url_decode(F.regexp_extract("path", r"server_key=([^/]+)", 1))
     files = log_files.select(
         F.replace(server_key, F.lit("@"), F.lit("\\")).alias("server"),
@@ -41,11 +45,16 @@ def errorlog_ingest(log_files: DataFrame) -> DataFrame:
         F.min("pos").alias("first_pos"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "line"))), lambda s: s["line"]),
                      "\n").alias("raw"))
+    before = (Window.partitionBy("server", "archive_no").orderBy(F.length("path"), "path")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    bases = (lines.groupBy("server", "archive_no", "path").agg(F.max("record").alias("n"))
+             .select("path", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")))
+    records = records.join(bases, "path")
     raw = F.col("raw")
     return records.select(
-        "server", "archive_no", F.col("record").cast("long").alias("line_no"),
+        "server", "archive_no", (F.col("record") + F.col("base")).cast("long").alias("line_no"),
         F.to_timestamp_ntz(F.regexp_extract(raw, RECORD_REGEX, 1)).alias("log_date"),
-        F.regexp_extract(raw, RECORD_REGEX, 2).alias("process_info"),
+        F.nullif(F.regexp_extract(raw, RECORD_REGEX, 2), F.lit("")).alias("process_info"),
         F.regexp_extract(raw, RECORD_REGEX, 3).alias("text"))
 
 
@@ -55,14 +64,13 @@ def read_log_files(spark: SparkSession, root: str) -> DataFrame:
             .load(root).select("path", "content"))
 
 
-def render_errorlog(error_log: DataFrame, root: str) -> None:
+def render_errorlog(error_log: DataFrame, root: str, file_records: int = FILE_RECORDS) -> None:
     """Write error-log rows as raw files in the layout above (the inverse of
-    ``errorlog_ingest`` for rows with a date, process and text)."""
-    rows = error_log.filter(F.col("log_date").isNotNull() & F.col("process_info").isNotNull()
-                            & F.col("text").isNotNull()).dropDuplicates(["server", "archive_no", "line_no"])
+    ``errorlog_ingest`` for rows with a date and text)."""
+    rows = error_log.filter(F.col("log_date").isNotNull() & F.col("text").isNotNull()).dropDuplicates(["server", "archive_no", "line_no"])
     line = F.concat(F.date_format("log_date", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(" "),
-                    F.col("process_info"), F.lit(" "), F.col("text"))
+                    F.coalesce("process_info", F.lit("")), F.lit(" "), F.col("text"))
     (rows.select(F.replace(F.col("server"), F.lit("\\"), F.lit("@")).alias("server_key"),
                  F.col("archive_no").alias("archive"), "line_no", line.alias("value"))
-     .repartition("server_key", "archive").sortWithinPartitions("server_key", "archive", "line_no")
-     .drop("line_no").write.mode("overwrite").partitionBy("server_key", "archive").text(root))
+     .repartitionByRange("server_key", "archive", "line_no").sortWithinPartitions("server_key", "archive", "line_no")
+     .drop("line_no").write.mode("overwrite").option("maxRecordsPerFile", file_records).partitionBy("server_key", "archive").text(root))
