@@ -8,7 +8,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from fleetscope.session import checkpoint_root
 
@@ -35,6 +37,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def shared_file(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path that tasks open for a path or URI below the shared checkpoint folder."""
+    if path.startswith("/") or path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path)
+
+
 def text_slices(column: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column (null: empty) into runs of whole texts.
 
@@ -51,3 +60,22 @@ def text_slices(column: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tup
         last = min(max(last, first + 1), len(column))
         yield first, data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first]
         first = last
+
+
+def numbered(frame: DataFrame, name: str, *order: str) -> DataFrame:
+    """Store ``frame`` with each row's ``position`` (from 0) in ascending ``order``.
+
+    Rows are counted per task and the counts are summed up, so no task sees all
+    rows. Rows equal in ``order`` keep the positions they got when stored.
+    """
+    task, row = F.shiftright(F.monotonically_increasing_id(), 33), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    placed = stored(frame.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("task", task).withColumn("row", row), name)
+    return placed.join(F.broadcast(bases(placed.groupBy("task").agg(F.count("*").alias("rows")), "rows")), "task").withColumn(
+        "position", F.col("row") + F.col("base")).drop("task", "row", "base")
+
+
+def bases(counts: DataFrame, total: str, *groups: str) -> DataFrame:
+    """Replace ``total`` in ``counts``, a table with one row per task (and group), by ``base``: its sum over earlier tasks."""
+    before = Window.partitionBy(*groups).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("base", F.coalesce(F.sum(total).over(before), F.lit(0)).cast("long")).drop(total)
