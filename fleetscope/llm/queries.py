@@ -11,6 +11,7 @@ from fleetscope.llm import bpe, language_models, page_text, quality_classifier,
 from fleetscope.llm.curriculum import training_plan
 from fleetscope.llm.divergence_rules import quality_rules
 from fleetscope.llm.line_templates import recurring_lines
+from fleetscope.llm.sequence_packing import pack_sequences
 from fleetscope.llm.shared import read_table
 from fleetscope.llm.shingle_join import similar_texts
 from fleetscope.llm.vector_links import near_vectors
@@ -88,3 +89,8 @@ def line_dedup(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_texts(read_table(spark, root, "documents"), width=3, similarity=0.9)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into training sequences of 4096 tokens."""
+    return pack_sequences(read_table(spark, root, "documents"), bpe.read_model(tokenizer_file("word_bpe_49k.json")), end_id=2)
