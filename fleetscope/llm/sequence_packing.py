@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fleetscope.llm.shared import bases, stored
 from fleetscope.llm.token_files import PieceEncoder
@@ -29,9 +30,9 @@ CLASSES = 256
 
 
 @lru_cache(maxsize=2)
-def _encoder(model: str) -> PieceEncoder:
+def _encoder(model: str, width: type) -> PieceEncoder:
     """One encoder per worker process and model."""
-    return PieceEncoder(model, np.uint32)
+    return PieceEncoder(model, width)
 
 
 def best_pattern(value: np.ndarray) -> tuple[float, np.ndarray]:
@@ -108,16 +109,18 @@ def pack_sequences(docs: DataFrame, model: str, end_id: int, length: int = 4096)
     ``sequence_id`` and ``offset`` in the sequence. Repeated rows are documents of their own.
     """
     unit = length // CLASSES
+    width = np.uint16 if Tokenizer.from_str(model).get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else np.uint32
+    size = np.dtype(width).itemsize
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, row = TaskContext.get().partitionId(), 0
-        tokenizer, end = _encoder(model), np.uint32(end_id).tobytes()
+        tokenizer, end = _encoder(model, width), width(end_id).tobytes()
         ranks = np.zeros(CLASSES, dtype=np.int64)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 ids = [f + end for f in tokenizer.encode(part.column("text").to_pylist())]
-                tokens = np.array([len(i) // 4 for i in ids], dtype=np.int64)
+                tokens = np.array([len(i) // size for i in ids], dtype=np.int64)
                 classes = tokens % length // unit
                 ranked = np.empty_like(tokens)
                 for k, c in enumerate(classes.tolist()):
@@ -134,11 +137,11 @@ def pack_sequences(docs: DataFrame, model: str, end_id: int, length: int = 4096)
             pieces = batch.column("pieces")
             counts = pieces.value_lengths().to_numpy(zero_copy_only=False)
             owner, flat = np.repeat(np.arange(len(batch)), counts), pieces.flatten()
-            start, size, sequence, offset = (flat.field(k).to_numpy() for k in range(4))
-            ids = [memoryview(i.as_buffer()) for i in batch.column("ids")]
-            sums = [zlib.crc32(ids[o][4 * s: 4 * (s + n)]) for o, s, n in zip(owner.tolist(), start.tolist(), size.tolist())]
+            start, tokens, sequence, offset = (flat.field(k).to_numpy() for k in range(4))
+            ids = [np.frombuffer(i.as_buffer(), dtype=width) for i in batch.column("ids")]
+            sums = [zlib.crc32(ids[o][s: s + n].astype("<u4")) for o, s, n in zip(owner.tolist(), start.tolist(), tokens.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(owner)), pa.array(start), pa.array(size), pa.array(sums, pa.int64()),
+                [batch.column("doc_id").take(pa.array(owner)), pa.array(start), pa.array(tokens), pa.array(sums, pa.int64()),
                  batch.column("tokens").take(pa.array(owner)), pa.array(sequence), pa.array(offset)],
                 names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
@@ -215,7 +218,8 @@ def pack_sequences(docs: DataFrame, model: str, end_id: int, length: int = 4096)
                          (F.lit(planned + total) + number).alias("sequence_id"), (F.col("p.low") - floor).alias("offset"))
 
     pieces = placed.filter("length > 0").select("task", "row", "start", "length", "sequence_id", "offset")
-    pieces = pieces.unionByName(full).unionByName(parts).groupBy("task", "row").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
+    pieces = pieces.unionByName(full).unionByName(parts).groupBy("task", "row").agg(
+        F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
     return encoded.select("task", "row", "doc_id", "tokens", "ids").join(pieces, ["task", "row"]).select(
         "doc_id", "tokens", "ids", "pieces").mapInArrow(
         digest, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
