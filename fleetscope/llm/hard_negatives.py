@@ -264,5 +264,6 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, scale: int = 256, posi
         write, "file string, row_group int, low array<int>, high array<int>, low_label long, high_label long"), "block-zones")
     zone_folder = zones.inputFiles()[0].rsplit("/", 1)[0] if zones.inputFiles() else ""
     anchors = numbered(prepared(vectors.filter(is_anchor)).dropDuplicates(), "anchors", *order)
-    return anchors.withColumn("group", F.floor(F.col("position") / GROUP)).groupBy("group").applyInArrow(
+    groups = anchors.count() // GROUP + 1  # each a task of its own, as reading blocks takes the time and not the anchors' size
+    return anchors.withColumn("group", F.floor(F.col("position") / GROUP)).repartition(groups, "group").groupBy("group").applyInArrow(
         mine, "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long")
