@@ -40,11 +40,12 @@ def errorlog_denoise(log: DataFrame, as_of, *,
     """Last week's lines that are not routine noise, columns unchanged.
 
     Drops NULL dates and texts, lines outside ``(as_of - days, as_of]``,
-    lines of process ``noise_process``, exact noise texts (trailing blanks
-    ignored) and case-insensitive LIKE matches. Repeated rows stay repeated.
+    lines of process ``noise_process``, exact noise texts and case-insensitive
+    LIKE matches, both without the text's trailing blanks. Repeated rows stay
+    repeated.
     """
     exact = sorted({t.rstrip(" ") for t in exact_texts})
-    lowered = F.lower(F.col("text"))
+    lowered = F.lower(F.rtrim(F.col("text")))
     keep = (
         last_days(F.col("log_date"), as_of, days)
         & F.col("text").isNotNull()

@@ -17,7 +17,7 @@ _NOT_NOISE = f"""
       text IS NOT NULL
   AND process_info IS DISTINCT FROM {sql_str(rules.NOISE_PROCESS)}
   AND rtrim(text) NOT IN ({sql_list(sorted({t.rstrip(' ') for t in rules.NOISE_EXACT_TEXTS}))})
-  AND NOT {sql_like_any('lower(text)', rules.NOISE_LIKE_PATTERNS)}"""
+  AND NOT {sql_like_any('lower(rtrim(text))', rules.NOISE_LIKE_PATTERNS)}"""
 
 ERRORLOG_DENOISE_SQL = f"""
 SELECT server, archive_no, line_no, log_date, process_info, text

@@ -81,21 +81,43 @@ def top_queries(query_stats: DataFrame, sql_texts: DataFrame, databases: DataFra
         statement_text().alias("query_text"), "database_name")
 
 
-# Cut statements out of a plan document (self-closing or not), at any depth.
-STATEMENT_REGEX = r"(<StmtSimple\b[^>]*?/>|<StmtSimple\b[^>]*?[^/]>[\s\S]*?</StmtSimple>)"
-
-STATEMENT_SCHEMA = (
-    "`_StatementText` STRING, "
-    "`QueryPlan` STRUCT<`MissingIndexes`: STRUCT<`MissingIndexGroup`: ARRAY<STRUCT<"
-    "`_Impact`: DOUBLE, `MissingIndex`: ARRAY<STRUCT<`_Database`: STRING, `_Schema`: STRING, "
-    "`_Table`: STRING, `ColumnGroup`: ARRAY<STRUCT<`_Usage`: STRING, "
-    "`Column`: ARRAY<STRUCT<`_Name`: STRING>>>>>>>>>>"
+_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+# Statements, groups of hints and whole hints, in document order; comments and raw text hide none.
+PLAN_TAG_REGEX = (
+    r"(<!--[\s\S]*?-->|<!\[CDATA\[[\s\S]*?\]\]>|</StmtSimple\s*>"
+    rf"|<(?:StmtSimple|MissingIndexGroup)\b{_ATTRIBUTES}>"
+    rf"|<MissingIndex\b{_ATTRIBUTES}(?:(?<=/)>|>[\s\S]*?</MissingIndex\s*>))")
+
+# Walks over the tags with a stack of open statements. A hint belongs to the innermost one.
+_OWNED_HINTS = """aggregate(tags,
+  CAST((0, array(), '', array()) AS STRUCT<seen: INT, open: ARRAY<STRUCT<id: INT, tag: STRING>>, `group`: STRING,
+    hints: ARRAY<STRUCT<statement_id: INT, hint_no: INT, xml: STRING>>>),
+  (s, tag) -> CASE
+    WHEN startswith(tag, '<StmtSimple') THEN named_struct('seen', s.seen + 1,
+      'open', IF(endswith(tag, '/>'), s.open, concat(s.open, array(named_struct('id', s.seen + 1, 'tag', tag)))),
+      'group', s.`group`, 'hints', s.hints)
+    WHEN startswith(tag, '</StmtSimple') THEN named_struct('seen', s.seen,
+      'open', slice(s.open, 1, greatest(size(s.open) - 1, 0)), 'group', s.`group`, 'hints', s.hints)
+    WHEN startswith(tag, '<MissingIndexGroup') THEN named_struct('seen', s.seen, 'open', s.open, 'group', tag, 'hints', s.hints)
+    WHEN startswith(tag, '<MissingIndex') AND size(s.open) > 0 THEN named_struct('seen', s.seen, 'open', s.open,
+      'group', s.`group`, 'hints', concat(s.hints, array(named_struct(
+        'statement_id', element_at(s.open, -1).id,
+        'hint_no', size(filter(s.hints, h -> h.statement_id = element_at(s.open, -1).id)) + 1,
+        'xml', concat('<Hint>', regexp_replace(element_at(s.open, -1).tag, '>$', '/>'),
+                      regexp_replace(s.`group`, '/?>$', '/>'), tag, '</Hint>')))))
+    ELSE s END,
+  s -> s.hints)"""
+
+HINT_SCHEMA = (
+    "`StmtSimple` STRUCT<`_StatementText`: STRING>, `MissingIndexGroup` STRUCT<`_Impact`: DOUBLE>, "
+    "`MissingIndex` STRUCT<`_Database`: STRING, `_Schema`: STRING, `_Table`: STRING, "
+    "`ColumnGroup`: ARRAY<STRUCT<`_Usage`: STRING, `Column`: ARRAY<STRUCT<`_Name`: STRING>>>>>"
 )
 
 
 def _usage_columns(usage: str):
     names = F.flatten(F.transform(
-        F.filter(F.col("hint.mi.ColumnGroup"), lambda g: g["_Usage"] == F.lit(usage)),
+        F.filter(F.col("x.MissingIndex.ColumnGroup"), lambda g: g["_Usage"] == F.lit(usage)),
         lambda g: F.transform(g["Column"], lambda c: c["_Name"])))
     names = F.filter(names, lambda n: n.isNotNull())
     return F.when(F.size(names) > 0, sorted_join(names))
@@ -107,8 +129,10 @@ def plan_suggestions(query_plans: DataFrame, query_stats: DataFrame) -> DataFram
     execution statistics.
 
     Documents without a hint are skipped by a cheap ``contains`` before any
-    parsing; statements are cut out with a regex and parsed with
-    ``from_xml`` against a minimal schema.
+    parsing. Statements may stand inside statements: they are numbered in
+    document order, and a hint counts for the innermost one around it. Each
+    hint is parsed with ``from_xml`` together with its statement's and its
+    group's opening tags.
     """
     stats = (query_stats.dropDuplicates(STAT_KEY)
              .groupBy("server", "plan_handle")
@@ -117,32 +141,23 @@ def plan_suggestions(query_plans: DataFrame, query_stats: DataFrame) -> DataFram
                   F.sum("total_worker_time").alias("total_worker_time"),
                   F.max("last_execution_time").alias("last_execution_time")))
     plans = query_plans.filter(
-        F.col("query_plan").isNotNull() & F.col("query_plan").contains("<MissingIndex "))
-    stmts = plans.select(
-        "server", "plan_handle",
-        F.posexplode(F.regexp_extract_all("query_plan", F.lit(STATEMENT_REGEX), 1)).alias("pos", "xml"))
-    stmts = stmts.filter(F.col("xml").contains("<MissingIndex ")).select(
-        "server", "plan_handle", (F.col("pos") + 1).alias("statement_id"),
-        F.from_xml("xml", STATEMENT_SCHEMA).alias("s"))
-    hints = stmts.select(
-        "server", "plan_handle", "statement_id", F.col("s._StatementText").alias("code"),
-        F.posexplode(F.flatten(F.transform(
-            F.col("s.QueryPlan.MissingIndexes.MissingIndexGroup"),
-            lambda g: F.transform(g["MissingIndex"],
-                                  lambda m: F.struct(g["_Impact"].alias("impact"), m.alias("mi"))))))
-        .alias("pos", "hint"))
+        F.col("query_plan").isNotNull() & F.col("query_plan").contains("<MissingIndexGroup"))
+    tags = plans.select("server", "plan_handle", F.regexp_extract_all("query_plan", F.lit(PLAN_TAG_REGEX), 1).alias("tags"))
+    hints = tags.select("server", "plan_handle", F.explode(F.expr(_OWNED_HINTS)).alias("h")).select(
+        "server", "plan_handle", "h.statement_id", "h.hint_no", F.from_xml("h.xml", HINT_SCHEMA).alias("x"))
     rows = hints.select(
-        "server", "plan_handle", "statement_id", (F.col("pos") + 1).cast("int").alias("hint_no"),
-        "code", F.col("hint.impact").alias("impact"),
-        F.col("hint.mi._Database").alias("database_name"),
-        F.col("hint.mi._Schema").alias("schema_name"),
-        F.col("hint.mi._Table").alias("table_name"),
+        "server", "plan_handle", "statement_id", "hint_no",
+        F.col("x.StmtSimple._StatementText").alias("code"),
+        F.col("x.MissingIndexGroup._Impact").alias("impact"),
+        F.col("x.MissingIndex._Database").alias("database_name"),
+        F.col("x.MissingIndex._Schema").alias("schema_name"),
+        F.col("x.MissingIndex._Table").alias("table_name"),
         _usage_columns("EQUALITY").alias("equality_columns"),
         _usage_columns("INEQUALITY").alias("inequality_columns"),
         _usage_columns("INCLUDE").alias("include_columns"),
     )
     return rows.join(stats, ["server", "plan_handle"], "inner").select(
-        "server", "plan_handle", F.col("statement_id").cast("int").alias("statement_id"), "hint_no",
+        "server", "plan_handle", "statement_id", "hint_no",
         "code", "impact", "database_name", "schema_name", "table_name", "equality_columns",
         "inequality_columns", "include_columns", "execution_count", "total_logical_reads",
         "total_worker_time", "last_execution_time")
