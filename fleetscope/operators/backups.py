@@ -8,10 +8,12 @@ joins only see as many rows as there are databases.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.text import fold, ts_literal
+from fleetscope.functions.text import as_datetime, fold, ts_literal
 
 NEVER = "1900-01-01 00:00:00"
 
@@ -40,7 +42,7 @@ def covered_databases(databases: DataFrame) -> DataFrame:
     snapshot, not offline (state 6)."""
     return databases.filter(
         (F.col("database_id") != 2) & F.col("source_database_id").isNull() & (F.col("state") != 6)
-    ).select("server", "name", "recovery_model", fold(F.col("name")).alias("db_key"))
+    ).select("server", "database_id", "name", "recovery_model", fold(F.col("name")).alias("db_key"))
 
 
 def _report(dbs: DataFrame, latest: DataFrame) -> DataFrame:
@@ -84,3 +86,30 @@ def cluster_last_backup(databases: DataFrame, backup_sets: DataFrame, nodes: Dat
     merged = (edges.join(per_node, "node")
               .groupBy("server", "db_key", "backup_class").agg(F.max("b").alias("b")))
     return _report(covered_databases(databases), merged)
+
+
+def restore_gaps(databases: DataFrame, backup_sets: DataFrame, as_of, *, days: int = 63,
+                 max_gap: dt.timedelta = dt.timedelta(hours=36)) -> DataFrame:
+    """Spans of the last ``days`` longer than ``max_gap`` in which a database
+    gained no point it could be restored to.
+
+    A full backup always gives such a point, a differential one only after a
+    full one that is not copy-only, and a log backup after any full one. What
+    came first decides, so two minima per database replace a walk over its history.
+    """
+    since, until = ts_literal(as_datetime(as_of) - dt.timedelta(days=days)), ts_literal(as_of)
+    done, kind = F.col("backup_finish_date"), F.col("type")
+    history = backup_sets.select("server", fold(F.col("database_name")).alias("db_key"), done.alias("at"), kind, "is_copy_only")
+    bases = history.filter(kind == "D").groupBy("server", "db_key").agg(
+        F.min("at").alias("first_full"), F.min(F.when(~F.col("is_copy_only"), F.col("at"))).alias("first_base"))
+    usable = ((kind == "D") | (kind == "I") & (F.col("first_base") < F.col("at")) | (kind == "L") & (F.col("first_full") < F.col("at")))
+    points = history.join(bases, ["server", "db_key"]).filter(usable).select("server", "db_key", "at").distinct()
+    inside = points.filter((F.col("at") > since) & (F.col("at") < until)).withColumn("has_restore_point", F.lit(True))
+    before = points.filter(F.col("at") <= since).select("server", "db_key", F.lit(True).alias("has_restore_point")).distinct()
+    covered = covered_databases(databases).select("server", "database_id", F.col("name").alias("database_name"), "db_key")
+    starts = (covered.join(before, ["server", "db_key"], "left").withColumn("at", since)
+              .withColumn("has_restore_point", F.coalesce("has_restore_point", F.lit(False)))
+              .unionByName(covered.join(inside, ["server", "db_key"])))
+    following = F.lead("at").over(Window.partitionBy("server", "database_id").orderBy("at"))
+    return (starts.withColumn("gap_end", F.coalesce(following, until)).filter(F.col("gap_end") - F.col("at") > F.lit(max_gap))
+            .select("server", "database_id", "database_name", F.col("at").alias("gap_start"), "gap_end", "has_restore_point"))

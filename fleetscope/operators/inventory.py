@@ -269,3 +269,15 @@ def server_inventory(server_lists: DataFrame, server_properties: DataFrame) -> D
     return listed.join(props, F.lower("listed") == F.lower("server"), "left").select(
         F.coalesce("server", "listed").alias("server"), "host", "instance", "port", "catalog", "auth_mode",
         "is_linux", "version_code")
+
+
+def configuration_drift(configurations: DataFrame) -> DataFrame:
+    """Settings that run with another value than on most servers, or whose
+    change still waits to take effect. Equally common values: the smallest counts."""
+    values = configurations.groupBy("name", "value_in_use").agg(F.count(F.lit(1)).alias("servers"))
+    usual = values.groupBy("name").agg(F.max(F.struct("servers", (-F.col("value_in_use").cast("decimal(20,0)")).alias("least"),
+                                                      "value_in_use")).alias("usual"))
+    pending = F.col("value") != F.col("value_in_use")
+    return configurations.join(usual, "name").filter((F.col("value_in_use") != F.col("usual.value_in_use")) | pending).select(
+        "server", "name", F.col("value").alias("config_value"), F.col("value_in_use").alias("run_value"),
+        F.col("usual.value_in_use").alias("usual_value"), F.col("usual.servers").alias("usual_servers"), pending.alias("is_pending"))

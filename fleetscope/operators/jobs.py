@@ -45,6 +45,34 @@ def job_step_reachability(jobs: DataFrame) -> DataFrame:
     return steps.select(*JOB_KEY, "step_id", F.array_contains("nominated", F.col("step_id")).alias("is_reachable"))
 
 
+def job_flow(jobs: DataFrame) -> DataFrame:
+    """Where each step stands on the path that a job takes when all steps succeed.
+
+    A step goes on to its on-success target, or without one to the next higher
+    step. ``position`` counts the moves from the lowest step, NULL if the path
+    never comes there; ``in_loop`` tells whether going on from a step leads back
+    to it. A job's steps are one short array, so following them needs no shuffle.
+    """
+    ordered = F.array_sort(F.transform("steps", lambda s: F.struct(s["step_id"].alias("id"), s["on_success_step_id"].alias("target"))))
+    rows = jobs.filter(F.size("steps") > 0).select(*JOB_KEY, ordered.alias("steps")).withColumn("ids", F.col("steps.id"))
+    # places in the array, from 1; 0 is the end of the job
+    above = F.transform("steps", lambda s, i: F.when(F.coalesce(s["target"], F.lit(0)) != 0, F.array_position("ids", s["target"]))
+                        .when(i + 1 < F.size("steps"), i + 2).otherwise(0).cast("int"))
+    rows = rows.withColumn("following", above).withColumn("moves", F.sequence(F.lit(1), F.size("steps")))
+
+    def follow(place: Column) -> Column:
+        return F.when(place > 0, F.get("following", place - 1)).otherwise(0)
+
+    path = F.reduce("moves", F.array(F.lit(1)), lambda path, _: F.when(
+        (follow(F.element_at(path, -1)) == 0) | F.array_contains(path, follow(F.element_at(path, -1))), path)
+        .otherwise(F.concat(path, F.array(follow(F.element_at(path, -1))))))
+    steps = rows.withColumn("path", path).select("*", F.posexplode("ids").alias("place", "step_id")).withColumn("place", F.col("place") + 1)
+    walk = F.reduce("moves", F.struct(F.col("place").alias("at"), F.lit(False).alias("back")), lambda s, _: F.struct(
+        follow(s["at"]).alias("at"), (s["back"] | (follow(s["at"]) == F.col("place"))).alias("back")))
+    return steps.select(*JOB_KEY, "step_id", F.nullif(F.array_position("path", F.col("place")), F.lit(0)).cast("int").alias("position"),
+                        walk["back"].alias("in_loop")).withColumn("position", F.col("position") - 1)
+
+
 def _with_starts(jobs: DataFrame) -> DataFrame:
     """Jobs with ``start_time``, ``run_requested_date`` and ``is_running``.
 

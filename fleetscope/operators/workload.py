@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import rules
@@ -82,6 +82,32 @@ def top_queries(query_stats: DataFrame, sql_texts: DataFrame, databases: DataFra
 
 
 _ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+# Comments and quoted strings; an unclosed one runs to the end of the text.
+LITERAL_REGEX = r"/\*[\s\S]*?(?:\*/|\z)|--[^\r\n]*|[Nn]?'(?:[^']++|'')*+(?:'|\z)"
+
+
+def statement_shape(text: Column) -> Column:
+    """A statement without what differs between its uses: comments, literals, case and spacing."""
+    found = F.regexp_extract_all(text, F.lit(LITERAL_REGEX), 0)
+    instead = F.transform(found, lambda t: F.when(t.startswith("/*") | t.startswith("--"), " ").otherwise("?"))
+    plain = F.array_join(F.zip_with(F.split(text, LITERAL_REGEX), instead, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    plain = F.regexp_replace(plain, r"(?<![\p{L}_@#$0-9])[0-9]+", "?")
+    return F.trim(F.regexp_replace(F.lower(plain), r"[ \t\r\n]+", " "), F.lit(" ;"))
+
+
+def workload_digest(query_stats: DataFrame, sql_texts: DataFrame) -> DataFrame:
+    """What statements of one shape cost together on the whole fleet."""
+    stats = query_stats.dropDuplicates(STAT_KEY)
+    texts = stats.join(sql_texts.select("server", "sql_handle", "text"), ["server", "sql_handle"], "left")
+    costs = {"executions": "execution_count", "cpu_time": "total_worker_time", "logical_reads": "total_logical_reads",
+             "elapsed_time": "total_elapsed_time"}
+    shapes = texts.groupBy(statement_shape(F.coalesce(statement_text(), F.lit(""))).alias("shape")).agg(
+        F.countDistinct("server").alias("servers"), F.count(F.lit(1)).alias("statements"),
+        *[F.sum(c).alias(name) for name, c in costs.items()])
+    every = stats.agg(F.sum("total_worker_time")).scalar()
+    return shapes.withColumn("cpu_share", F.try_divide(F.col("cpu_time").cast("double"), every))
+
+
 # Statements, groups of hints and whole hints, in document order; comments and raw text hide none.
 PLAN_TAG_REGEX = (
     r"(<!--[\s\S]*?-->|<!\[CDATA\[[\s\S]*?\]\]>|</StmtSimple\s*>"

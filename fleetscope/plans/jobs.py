@@ -14,7 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.operators import accounts, backups, errorlog, events, hosts, incidents, inventory, jobs, workload
+from fleetscope.operators import (accounts, backups, errorlog, events, hosts, incidents, inventory, jobs, timeline, trends,
+                                  workload)
+from fleetscope.functions.text import as_datetime, ts_literal
 from fleetscope.plans import reports
 from fleetscope.session import output_location
 from fleetscope.checks import load_checks
@@ -260,6 +262,81 @@ def incident_timeline_job(spark: SparkSession, root: str) -> DataFrame:
     return incidents.incident_timeline(t.error_log, t.os_events, t.trace_events)
 
 
+def error_after_restart_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return timeline.error_after_restart(t.error_log, t.trace_events)
+
+
+def growth_during_slow_io_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return timeline.growth_during_slow_io(t.trace_events, t.error_log)
+
+
+def login_bursts_job(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.login_bursts(Tables(spark, root).error_log)
+
+
+def job_flow_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.job_flow(Tables(spark, root).jobs)
+
+
+def restore_gaps_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return backups.restore_gaps(t.databases, t.backup_sets, as_of)
+
+
+def configuration_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.configuration_drift(Tables(spark, root).configurations)
+
+
+def workload_digest_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return workload.workload_digest(t.query_stats, t.sql_texts)
+
+
+def fleet_error_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    return trends.fleet_error_rollup(Tables(spark, root).error_log)
+
+
+def client_sketches_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct clients of every range of days, from sketches stored by day.
+
+    ``sketches`` below the job's folder is what later ranges need; ``accuracy``
+    has each day's measured error."""
+    log = Tables(spark, root).error_log
+    path = output_location(spark, "client_sketches", root)
+    daily = trends.daily_clients(log)
+    daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{path}/sketches")
+    stored = spark.read.schema(daily.schema).parquet(f"{path}/sketches")
+    trends.client_error(log, stored).write.mode("overwrite").parquet(f"{path}/accuracy")
+    return trends.clients_of_ranges(stored)
+
+
+def server_daily_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    """The daily activity table, stored by day; a rerun replaces the days it has."""
+    t = Tables(spark, root)
+    activity = trends.server_daily_activity(t.error_log, t.trace_events, t.backup_sets, t.job_log)
+    path = output_location(spark, "server_daily_activity", root)
+    (activity.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
+    return spark.read.schema(activity.schema).parquet(path).select(*activity.columns)
+
+
+def fleet_triage_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every server with its open problems of six kinds, most troubled first by ``priority``."""
+    t = Tables(spark, root)
+    week = ts_literal(as_datetime(as_of) - dt.timedelta(days=7))
+    return trends.fleet_triage(
+        _servers(t), t.error_log, as_of,
+        stale_backups=backups.last_backup(t.databases, t.backup_sets).filter(
+            (F.col("backup_class") == "D") & (F.col("last_backup_time") < week)),
+        # a job without alerts has one row per failed step
+        failed_steps=jobs.failed_job_steps(t.jobs.withColumn("alerts", F.array().cast("array<string>")), t.job_log),
+        failed_checks=reports.collection_diagnostics(t.collection_runs),
+        lost_defaults=accounts.missing_default_database(t.server_principals, t.databases),
+        full_disks=hosts.disk_volumes(t.host_snapshots).filter("free_pct < 10"))
+
+
 def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     t = Tables(spark, root)
     return {name: getattr(t, name) for name in TABLES}
