@@ -1,18 +1,18 @@
 """Main text of web pages, compared over each host.
 
-The pages of a host share menus, notices and footers. Every run of ``RUN`` words
-has a hash, and the hashes that several pages of a host have show which text is
-repeated, however many pages the host has. Repeated text is boilerplate unless
-the page marks it as its article: an article that is published twice, or a
-passage that many articles quote, stays whole. Elements that declare another
-role (navigation, footer, advert, form, comments) go in any case, also on hosts
-with a single page.
+Text that a page marks as its article stays, and elements that declare another
+role (navigation, footer, advert, form, comments) go. What a page leaves unmarked
+is boilerplate where it is repeated: every run of ``RUN`` words has a hash, and the
+hashes that several pages of a host have outside their articles show which text
+they share, however many pages the host has. Pages whose text is equal but for
+such elements count as one, so an article that is published twice stays whole.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,7 +27,8 @@ from fleetscope.llm.words import joined, mix, word_hashes
 #: Words of a run.
 RUN = 8
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: A quote opens a value only after an equals sign; elsewhere it is a letter like any other.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: Elements whose content is plain text up to their closing tag.
 _RAW = {"script", "style", "iframe", "textarea"}
@@ -57,20 +58,29 @@ def _role(name: str, attributes: str, in_article: bool) -> str:
     names = {n for m in _NAMES.finditer(attributes) for n in m[1].strip("\"'").lower().split()}
     if not _ROLES.isdisjoint(names):
         return "aside"
+    if in_article:  # names such as social-history or ad-hoc
+        return ""
     parts = [set(re.split(r"[^a-z]+", n)) for n in names]
     return "maybe" if any(p & _ROLES and not p & _STATES for p in parts) else ""
 
 
-def _end_of(page: str, at: int, name: str, opened: Counter[str]) -> int:
+def _end_of(page: str, at: int, name: str, opened: Counter[str], stop: int, closings: dict[str, int]) -> int:
     """Where the unseen element that begins before ``at`` ends.
 
-    Without its closing tag it ends at the first block inside it, or else where its parent ends.
+    Without its closing tag it ends at the first block inside it, or else where its parent ends. ``stop`` is
+    the end of the page's last tag; ``closings`` remembers where the last closing tag of a name begins.
     """
+    if name not in closings:
+        found = re.compile(rf"</{re.escape(name)}(?![^\s/>])", re.I).finditer(page)
+        closings[name] = max((m.start() for m in found), default=-1)
+    closes = closings[name] >= at
     if name in _RAW or name == "head":
-        end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+        end = re.compile(rf"</{name}\s*>", re.I).search(page, at) if closes else None
         return end.end() if end else at if name == "head" else len(page)
     inside, block = [], None
-    while tag := _TAG.search(page, at):
+    while tag := _TAG.search(page, at, stop):
+        if block is not None and not closes:
+            return block
         at, other = tag.end(), (tag[2] or "").lower()
         if not other or other in _VOID or not tag[1] and tag[3].endswith("/"):
             continue
@@ -78,7 +88,7 @@ def _end_of(page: str, at: int, name: str, opened: Counter[str]) -> int:
             if other == name and name in ("button", "select"):  # these never nest
                 return tag.start() if block is None else block
             if other in _RAW:
-                at = _end_of(page, at, other, opened)
+                at = _end_of(page, at, other, opened, stop, closings)
                 continue
             if block is None and other in _BLOCKS:
                 block = tag.start()
@@ -97,13 +107,16 @@ def page_blocks(page: str) -> list[tuple[list[str], str]]:
     blocks, words, holders, at = [], [], [0], 0
     opened: Counter[str] = Counter()
     elements = [("", -1, "")]  # name, parent and role of each holder; the first is the page
+    stop, closings = page.rfind(">") + 1, {}
+    if "<!--" in page[stop:]:
+        stop = len(page)
 
     def close() -> None:
         if words and (text := html.unescape("".join(words)).split()):
             blocks.append((text, holders[-1]))
         words.clear()
 
-    while tag := _TAG.search(page, at):
+    while tag := _TAG.search(page, at, stop):
         words.append(page[at: tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
@@ -111,7 +124,7 @@ def page_blocks(page: str) -> list[tuple[list[str], str]]:
             continue
         if name in _UNSEEN and not tag[1]:
             if name in _RAW or not tag[3].endswith("/"):
-                at = _end_of(page, at, name, opened)
+                at = _end_of(page, at, name, opened, stop, closings)
             words.append(" ")
             continue
         if name not in _VOID:
@@ -164,26 +177,27 @@ def _kinds(elements: list[tuple[str, int, str]], blocks: list[tuple[list[str], i
     return kinds
 
 
-def run_hashes(blocks: list[tuple[list[str], str]], host: int) -> np.ndarray:
-    """Hashes of all runs of a page's words on its host, in order; runs may span blocks."""
-    data = np.frombuffer(" ".join(w for words, _ in blocks for w in words).encode("utf-8", "replace"), dtype=np.uint8)
+def run_hashes(blocks: list[tuple[list[str], str]], kind: str, host: int) -> np.ndarray:
+    """Hashes of all runs of a page's words of one kind on its host, in order; runs may span blocks."""
+    text = " ".join(w for words, k in blocks if k == kind for w in words)
+    data = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
     words, _ = word_hashes(data, np.array([0, len(data)]))
     runs = joined(words, RUN) if len(words) >= RUN else words[:0]
     return mix(runs ^ np.array(host, dtype=np.int64).view(np.uint64)).view(np.int64)
 
 
 def _main_text(blocks: list[tuple[list[str], str]], runs: np.ndarray, repeated: np.ndarray) -> tuple[str, int]:
-    """Main text of a page and how many of its words stand in repeated runs."""
-    change = np.zeros(sum(len(words) for words, _ in blocks) + RUN + 1, dtype=np.int64)
+    """Main text of a page and how many of its unmarked words stand in repeated runs."""
+    change = np.zeros(sum(len(words) for words, kind in blocks if kind == "open") + RUN + 1, dtype=np.int64)
     starts = np.flatnonzero(np.isin(runs, repeated))
     change[starts] += 1
     change[starts + RUN] -= 1
     covered = np.cumsum(change) > 0
     texts, at = [], 0
     for words, kind in blocks:
-        own = covered[at: at + len(words)]
-        at += len(words)
         if kind == "open":
+            own = covered[at: at + len(words)]
+            at += len(words)
             words = [w for w, gone in zip(words, own) if not gone]
         if kind != "aside" and words:
             texts.append(" ".join(words))
@@ -195,16 +209,22 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are
     ignored. Returns per row ``page_id``, ``url``, ``text`` (one line per
-    block, empty if there is none), ``n_chars`` and ``n_repeated`` (words of
-    the page that other pages of its host have in the same run, A-Z in either
-    case). A null page is empty; pages without a host are compared with each
-    other. Equal rows are one page.
+    block, empty if there is none), ``n_chars`` and ``n_repeated`` (unmarked words
+    of the page that other pages of its host have in the same run outside their
+    articles, A-Z in either case). A null page is empty; pages without a host are
+    compared with each other.
     """
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for page, host, text in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html"))):
-                runs = np.unique(run_hashes(page_blocks(text or ""), host))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(runs), page)), pa.array(runs)], names=["page", "run"])
+            for page, host, source in zip(*(batch.column(c).to_pylist() for c in ("page", "host", "html"))):
+                blocks = page_blocks(source or "")
+                plain, beside = (np.unique(run_hashes(blocks, kind, host)) for kind in ("open", "aside"))
+                text = " ".join(w for words, kind in blocks if kind != "aside" for w in words)
+                content = zlib.crc32(text.encode("utf-8", "replace")) + (len(text) << 32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([page] * len(plain) + [None] * len(beside), pa.int64()),
+                     pa.array(np.full(len(plain) + len(beside), content)), pa.array(np.concatenate([plain, beside]))],
+                    names=["page", "content", "run"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,7 +233,7 @@ def main_text(pages: DataFrame) -> DataFrame:
             for k, (host, text) in enumerate(zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())):
                 blocks = page_blocks(text or "")
                 known = repeated[k].values.to_numpy() if repeated[k].is_valid else np.zeros(0, dtype=np.int64)
-                found.append(_main_text(blocks, run_hashes(blocks, host) if len(known) else known, known))
+                found.append(_main_text(blocks, run_hashes(blocks, "open", host) if len(known) else known, known))
             texts, counts = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
@@ -223,9 +243,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.\-]*://([^/?#]*)", 1))
     rows = pages.select(F.xxhash64("page_id", "url", "html").alias("page"), F.xxhash64(host).alias("host"),
                         F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    runs = stored(rows.select("page", "host", "html").mapInArrow(runs_of, "page long, run long"), "page-runs")
-    shared = stored(runs.groupBy("run").agg(F.min("page").alias("a"), F.max("page").alias("b"))
-                    .filter("a <> b").select("run"), "page-shared-runs")
-    repeated = stored(runs.join(shared, "run").groupBy("page").agg(F.collect_set("run").alias("repeated")), "page-repeated")
+    runs = stored(rows.select("page", "host", "html").mapInArrow(runs_of, "page long, content long, run long"), "page-runs")
+    shared = stored(runs.groupBy("run").agg(F.min("content").alias("a"), F.max("content").alias("b"), F.count("page").alias("unmarked"))
+                    .filter("a <> b AND unmarked > 0").select("run"), "page-shared-runs")
+    repeated = stored(runs.filter("page IS NOT NULL").join(shared, "run").groupBy("page")
+                      .agg(F.collect_set("run").alias("repeated")), "page-repeated")
     return rows.join(repeated, "page", "left").select("host", "page_id", "url", "html", "repeated").mapInArrow(
         extract, "page_id long, url string, text string, n_chars long, n_repeated long")
