@@ -85,11 +85,12 @@ def server_report(spark: SparkSession, sections: dict[str, DataFrame], servers:
     """Write one XML document per server under ``path``/date=/server_key=.
 
     Each document is ``<Report>`` holding every section as an element
-    (empty when the section has no rows for the server). Rows are written
-    as lines in order, so no document is ever built in one task's memory
-    beyond its own lines. Ranked sections keep their order. A rerun replaces
-    the documents of its date only. Returns the stored lines of that date:
-    ``value, date, server_key``.
+    (empty when the section has no rows for the server). Lines are first stored
+    under ``path``/lines, which works out every section once, and then dealt out
+    by range: the lines of a busy server fill several files, which make its
+    document in the order of their names. Ranked sections keep their order. A
+    rerun replaces the documents of its date only. Returns the stored lines of
+    that date: ``value, date, server_key``.
     """
     names = sorted(sections)
     parts = [section_xml(df, name, order=SECTION_ORDER.get(name)) for name, df in sections.items()]
@@ -116,8 +117,11 @@ def server_report(spark: SparkSession, sections: dict[str, DataFrame], servers:
     out = lines.select(
         F.replace(F.col("server"), F.lit("\\"), F.lit("@")).alias("server_key"),
         "server", "sec_no", "part", "ord", "line")
-    writer = (out.repartition("server_key")
-              .sortWithinPartitions("server_key", "sec_no", "part", "ord", "line")
+    staged = f"{path}/lines/date={date}"
+    out.write.mode("overwrite").parquet(staged)
+    order = ["server_key", "sec_no", "part", "ord"]
+    writer = (spark.read.schema(out.schema).parquet(staged).repartitionByRange(*order)
+              .sortWithinPartitions(*order, "line")
               .select("server_key", "line")
               .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("server_key"))
     if compress:

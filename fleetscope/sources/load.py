@@ -7,7 +7,7 @@ anti-join, so loading the same input again changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.schemas import KEYS, TABLES
@@ -56,7 +56,7 @@ def errorlog_load(spark: SparkSession, error_log: DataFrame, path: str) -> DataF
     kept exactly. Returns the stored table."""
     key = KEYS["error_log"]
     cols = ["server", "archive_no", "line_no", "log_date", "process_info", "text"]
-    rows = error_log.select(*cols).dropDuplicates(key)
+    rows = error_log.select(*cols).dropDuplicates(key).checkpoint()  # read again by both merges
     good = rows.filter(F.col("log_date").isNotNull()).withColumn("log_day", F.to_date("log_date"))
     bad = rows.filter(F.col("log_date").isNull())
     merge_new_rows(spark, good, f"{path}/lines", key, ["log_day"])
@@ -68,34 +68,50 @@ LOAD_RESULT_SCHEMA = ("table_name string, rows_read bigint, rows_quarantined big
                       "duplicates_dropped bigint, rows_written bigint")
 
 
+FINGERPRINT = ["_long_hash", "_short_hash"]
+
+
+def with_fingerprint(df: DataFrame) -> DataFrame:
+    """Add two hashes that tell rows apart by all their columns, NULLs included."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    values = [*columns, *[c.isNull() for c in columns]]
+    return df.withColumns({"_long_hash": F.xxhash64(*values), "_short_hash": F.hash(*values)})
+
+
 def load_table(spark: SparkSession, name: str, df: DataFrame, path: str) -> DataFrame:
     """Land one table; return its one-row load report.
 
-    Rows are first grouped on all columns (one shuffle with map-side
-    combine), which gives both the distinct rows and their copy counts;
-    the grouped result is checkpointed so the report and the merge reuse it.
+    Copies are counted by fingerprint, so the shuffle carries 13 bytes a row
+    whatever the table's columns. Only rows that have copies are shuffled
+    whole; all others go straight from the input to the stored table.
     """
-    key = KEYS[name]
-    cols = df.columns
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    missing_key = F.lit(False)
-    for k in key:
-        missing_key = missing_key | F.col(k).isNull()
-    grouped = grouped.withColumn("_bad", missing_key).checkpoint(eager=True)
-    good = grouped.filter(~F.col("_bad")).select(*cols)
-    bad = grouped.filter(F.col("_bad")).select(*cols, "_copies")
-    for target, part in ((f"{path}/{name}", good), (f"{path}/{name}_quarantine", bad)):
+    columns = df.columns
+    bad = F.lit(False)
+    for k in KEYS[name]:
+        bad = bad | F.col(k).isNull()
+    marked = with_fingerprint(df).withColumn("_bad", bad)
+    counts = marked.groupBy(*FINGERPRINT, "_bad").agg(F.count(F.lit(1)).alias("_copies")).checkpoint()
+    # a written table has a known size, so that Spark can tell whether it is small enough to broadcast
+    counts.filter("_copies > 1").select(*FINGERPRINT, "_copies").write.mode("overwrite").parquet(f"{path}/{name}_repeated")
+    repeated = spark.read.parquet(f"{path}/{name}_repeated")
+    single = marked.join(repeated, FINGERPRINT, "left_anti").withColumn("_copies", F.lit(1).cast("long"))
+    rows = single.unionByName(marked.join(repeated, FINGERPRINT).dropDuplicates(FINGERPRINT))
+    targets = ((f"{path}/{name}", ~F.col("_bad"), columns), (f"{path}/{name}_quarantine", F.col("_bad"), [*columns, "_copies"]))
+    for target, wanted, kept in targets:
+        part = rows.filter(wanted)
         if has_table(spark, target):
-            part = part.subtract(spark.read.parquet(target).select(*part.columns))
-        part.write.mode("append").parquet(target)
-    return grouped.agg(
-        F.lit(name).alias("table_name"),
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),
-        F.coalesce(F.sum(F.when(F.col("_bad"), F.col("_copies"))), F.lit(0)).cast("long").alias("rows_quarantined"),
-        F.coalesce(F.sum(F.when(~F.col("_bad"), F.col("_copies") - 1)), F.lit(0)).cast("long")
-        .alias("duplicates_dropped"),
-        F.coalesce(F.sum(F.when(~F.col("_bad"), F.lit(1))), F.lit(0)).cast("long").alias("rows_written"),
-    )
+            stored = with_fingerprint(spark.read.parquet(target).select(*columns))
+            part = part.join(stored.select(*FINGERPRINT), FINGERPRINT, "left_anti")
+        part.select(*kept).write.mode("append").parquet(target)
+
+    def total(value, where) -> Column:
+        return F.coalesce(F.sum(F.when(where, value)), F.lit(0)).cast("long")
+
+    return counts.agg(
+        F.lit(name).alias("table_name"), total(F.col("_copies"), F.lit(True)).alias("rows_read"),
+        total(F.col("_copies"), F.col("_bad")).alias("rows_quarantined"),
+        total(F.col("_copies") - 1, ~F.col("_bad")).alias("duplicates_dropped"),
+        total(F.lit(1), ~F.col("_bad")).alias("rows_written"))
 
 
 def fleet_table_load(spark: SparkSession, root: str, path: str, tables=tuple(TABLES)) -> DataFrame:

@@ -10,6 +10,7 @@ from fleetscope.operators import errorlog, inventory, storage, workload
 from fleetscope.plans import jobs, reports
 from fleetscope.schemas import TABLES
 from fleetscope.session import output_location
+from fleetscope.sources import load
 from fleetscope.sources.snapshot import snapshot_scan
 
 WEEK = dt.datetime(2024, 1, 31)
@@ -108,3 +109,30 @@ def test_location_of_a_remote_source_is_stable(spark, tmp_path, monkeypatch):
     here = output_location(spark, "job", "s3://bucket/fleet")
     monkeypatch.chdir(tmp_path)
     assert output_location(spark, "job", "s3://bucket/fleet") == here
+
+
+def test_the_lines_of_a_busy_server_fill_several_files_in_order(spark, tmp_path):
+    rows = spark.range(5000).selectExpr("'busy' AS server", "id AS n").union(spark.range(3).selectExpr("'a\\\\b' AS server", "id"))
+    servers = rows.select("server").distinct()
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = reports.server_report(spark, {"Rows": rows, "Empty": rows.limit(0)}, servers, str(tmp_path), dt.date(2027, 1, 2), compress=False)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert found.count() == 5003 + 2 * 6
+    files = sorted((tmp_path / "date=2027-01-02/server_key=busy").glob("part-*"))
+    lines = "".join(f.read_text() for f in files).splitlines()
+    assert len(files) > 2 and lines[:4] == ["<Report>", "<Empty>", "</Empty>", "<Rows>"] and lines[-2:] == ["</Rows>", "</Report>"]
+    assert len(set(lines[4:-2])) == 5000 and all(line.startswith("<Rows_Data>") for line in lines[4:-2])
+
+
+def test_rows_that_differ_only_in_the_place_of_a_null_are_loaded_apart(spark, tmp_path):
+    rows = [("s", t, None, "d", 1) for t in [dt.datetime(2027, 1, 1)]] + [("s", dt.datetime(2027, 1, 1), dt.datetime(2027, 1, 1), None, 1)]
+    rows += [rows[0]] * 2 + [(None, dt.datetime(2027, 1, 1), None, None, 1)] * 2
+    table = spark.createDataFrame(rows, TABLES["trace_events"])
+    for _ in range(2):
+        report = load.load_table(spark, "trace_events", table, str(tmp_path))
+        assert tuple(report.first()) == ("trace_events", 6, 2, 2, 2)
+        assert spark.read.parquet(str(tmp_path / "trace_events")).count() == 2
+        assert [r["_copies"] for r in spark.read.parquet(str(tmp_path / "trace_events_quarantine")).collect()] == [2]
