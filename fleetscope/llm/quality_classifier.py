@@ -84,18 +84,20 @@ def train(docs: DataFrame, labels: DataFrame, most_texts: int = 10_000) -> Calla
     """Learn to score texts from ``docs (doc_id, text)`` and ``labels (doc_id, quality)``.
 
     Texts labelled 1 are the positives; the unlabelled set is drawn from
-    documents without a usable label. The class prior is the share of 1 among
-    all labels. The model is fitted on about ``most_texts`` texts of each kind
-    at most, drawn by a hash of ``doc_id``; the prior counts all labels.
+    documents without a usable label, or from all where each has one. The class
+    prior is the share of 1 among all labels. Labels of other documents than
+    ``docs`` count for nothing. The model is fitted on about ``most_texts`` texts
+    of each kind at most, drawn by a hash of ``doc_id``; the prior counts all labels.
     Returns a column function from a text to its score from 0 to 1; null and
-    empty texts get the score of an empty text. Without any positive label
-    every text scores 0.5.
+    empty texts get the score of an empty text. Its attribute ``learned`` is false
+    if no document has a positive label; every text then scores 0.5.
     """
     labels = labels.filter("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     good, known = labels.agg(F.sum("quality"), F.count("*")).first()
-    total = docs.select("doc_id").count()
-    if not good or total <= known:
+    if not good:
         return _scorer(None)
+    total = docs.select("doc_id").distinct().count()
     prior = good / known
 
     def drawn(name: str, size: int) -> Column:
@@ -103,7 +105,10 @@ def train(docs: DataFrame, labels: DataFrame, most_texts: int = 10_000) -> Calla
 
     texts = docs.select("doc_id", F.col("text").cast("string"))
     positives = texts.filter(drawn("good", good)).join(labels.filter("quality = 1").filter(drawn("good", good)), "doc_id", "left_semi")
-    unlabelled = texts.filter(drawn("mixed", total - known)).join(labels, "doc_id", "left_anti")
+    if total > known:
+        unlabelled = texts.filter(drawn("mixed", total - known)).join(labels, "doc_id", "left_anti")
+    else:
+        unlabelled = texts.filter(drawn("mixed", total))
 
     def describe(batches):
         for batch in batches:
@@ -124,4 +129,5 @@ def _scorer(model: tuple | None) -> Callable[[Column], Column]:
             return pa.array(np.full(len(texts), 0.5))
         mean, scale, weights, intercept = model
         return pa.array(1 / (1 + np.exp(-np.clip((features(texts) - mean) / scale @ weights + intercept, -30, 30))))
+    score.learned = model is not None
     return score
