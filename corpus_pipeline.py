@@ -19,9 +19,9 @@ from fleetscope.llm.shingle_join import similar_texts
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Remove documents that the quality classifier rejects."""
+    """Remove documents that the quality classifier rejects. All stay if no document is labelled as good."""
     score = quality_classifier.train(docs, read_table(spark, root, "labels").filter(fold(4) != 2))
-    return docs.filter(score("text") >= 0.7)
+    return docs.filter(score("text") >= 0.7) if score.learned else docs
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -29,29 +29,39 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return without_recurring_lines(docs)
 
 
-def with_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` that is never null and that only equal documents share."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text", "source", F.col("text").isNull()))
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key that is never null and that only equal documents share, and the key's name."""
+    name = free_name(docs, "row_key")
+    return docs.withColumn(name, F.xxhash64("doc_id", "text", "source", F.col("text").isNull())), name
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies; repeated rows count as copies too."""
-    keyed = with_key(docs)
-    groups = similar_texts(keyed.select(F.col("row_key").alias("doc_id"), "text"), width=5, similarity=0.8)
-    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
-    ids = keyed.select("row_key", "doc_id").distinct()
-    first = groups.join(ids, "row_key").groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")).select("first.row_key")
-    return keyed.dropDuplicates(["row_key"]).join(first, "row_key", "left_semi").select(*docs.columns)
+    keyed, key = with_key(docs)
+    groups = similar_texts(keyed.select(F.col(key).alias("doc_id"), "text"), width=5, similarity=0.8)
+    groups = groups.select(F.col("doc_id").alias(key), "component_id").distinct()
+    ids = keyed.select(key, "doc_id").distinct()
+    first = groups.join(ids, key).groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("first")).select(f"first.{key}")
+    return keyed.dropDuplicates([key]).join(first, key, "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents to meet the sources' weights, in the order of training."""
-    keyed = with_key(docs)
-    plan = training_plan(keyed.select(F.col("row_key").alias("doc_id"), "text", "source"))
-    turns = plan.select(F.col("doc_id").alias("row_key"), F.explode("times").alias("turn_at"))
-    mixed = keyed.dropDuplicates(["row_key"]).join(turns, "row_key")  # equal rows have their turns in the plan
-    return mixed.repartitionByRange("turn_at").sortWithinPartitions("turn_at", "doc_id").select(*docs.columns)
+    keyed, key = with_key(docs)
+    turn = free_name(docs, "turn_at")
+    plan = training_plan(keyed.select(F.col(key).alias("doc_id"), "text", "source"))
+    turns = plan.select(F.col("doc_id").alias(key), F.explode("times").alias(turn))
+    mixed = keyed.dropDuplicates([key]).join(turns, key)  # equal rows have their turns in the plan
+    return mixed.repartitionByRange(turn).sortWithinPartitions(turn, "doc_id").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
