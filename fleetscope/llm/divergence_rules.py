@@ -43,7 +43,7 @@ def _base(docs: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.size("words") - _WINDOW + 1), lambda i: F.xxhash64(F.slice("words", i, _WINDOW)))))
     out = out.withColumn("sorted", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.array_sort(
         F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    same = lambda x, k: F.coalesce(F.get("sorted", k)["h"] == x["h"], F.lit(False))
+    same = lambda x, k: F.coalesce(F.get("sorted", k)["h"] == x["h"], F.lit(False))
     starts = F.array_sort(F.transform(F.filter("sorted", lambda x, k: same(x, k - 1) | same(x, k + 1)), lambda x: x["i"]))
     covered = F.aggregate(starts, F.struct(F.lit(0).alias("n"), F.lit(-_WINDOW).alias("last")), lambda a, i: F.struct(
         (a["n"] + F.least(F.lit(_WINDOW), i - a["last"])).alias("n"), i.alias("last")), lambda a: a["n"])
@@ -79,7 +79,7 @@ def _shares(counts: Column) -> Column:
 
 def jensen_shannon(p: Column, q: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) of two histograms given as arrays of shares."""
-    part = lambda x, m: F.when(x > 0, x * F.log2(x / m)).otherwise(0.0)
+    part = lambda x, m: F.when(x > 0, x * F.log2(x / m)).otherwise(0.0)
     terms = F.zip_with(p, q, lambda a, b: part(a, (a + b) / 2) + part(b, (a + b) / 2))
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda s, x: s + x) / 2, F.lit(0.0)))
 

@@ -64,10 +64,12 @@ def fit(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 400, rat
     Returns mean and scale of the features, weights and intercept.
     """
     mean, scale = mixed.mean(axis=0), mixed.std(axis=0) + 1e-3
-    add = lambda x: np.hstack([(x - mean) / scale, np.ones((len(x), 1))]).astype(np.float32)
-    good, mixed = add(good), add(mixed)
+    good, mixed = (np.hstack([(x - mean) / scale, np.ones((len(x), 1))]).astype(np.float32) for x in (good, mixed))
     weights, first, second = (np.zeros(good.shape[1]) for _ in range(3))
-    sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+
+    def sigmoid(z: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+
     for step in range(1, steps + 1):
         at_good, at_mixed = good @ weights, mixed @ weights
         bad_risk = np.logaddexp(0, at_mixed).mean() - prior * np.logaddexp(0, at_good).mean()

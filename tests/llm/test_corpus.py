@@ -194,7 +194,7 @@ def test_rule_counts_match_brute_force(spark, odd):
 
 
 def test_classifier_separates_held_out_texts(spark, odd):
-    bad = lambda i: " ".join(w.upper() + "!!" for w in prose(i).split())
+    bad = lambda i: " ".join(w.upper() + "!!" for w in prose(i).split())
     rows = [(i, bad(i) if i % 4 == 0 else prose(i), "s") for i in range(600)]
     table = docs(spark, rows)
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(200)], "doc_id long, quality int")
@@ -206,7 +206,7 @@ def test_classifier_separates_held_out_texts(spark, odd):
 
 
 def test_languages_of_held_out_texts(spark, odd):
-    other = lambda i: prose(i).translate(str.maketrans("aeiouth", "ôäüéîzk"))
+    other = lambda i: prose(i).translate(str.maketrans("aeiouth", "ôäüéîzk"))
     rows = [(i, other(i) if i % 2 else prose(i), "yy" if i % 2 else "xx") for i in range(200)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     identify = language_models.train(table.filter("doc_id < 150"))
