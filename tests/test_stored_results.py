@@ -76,7 +76,7 @@ def test_login_state_ignores_headers_of_other_severity(spark):
 
 def test_missing_index_scores_beyond_38_digits_rank_first(spark):
     big = 9 * 10 ** 18
-    row = lambda table, n: ("s", "d", "dbo", table, "[c]", None, None, n, n, n, 99.5, "q", WEEK)
+    row = lambda table, n: ("s", "d", "dbo", table, "[c]", None, None, n, n, n, 99.5, "q", WEEK)
     df = spark.createDataFrame([row("small", 10), row("huge", big)], """server string, database_name string,
         schema_name string, table_name string, equality_columns string, inequality_columns string, include_columns string,
         execution_count long, total_logical_reads long, total_worker_time long, impact double, code string,
