@@ -1,8 +1,10 @@
 """Corpus operators on small rows built here; all texts are made up for the tests."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -218,6 +220,39 @@ def test_languages_of_held_out_texts(spark, odd):
     assert table.limit(1).select(nothing("text")["lang"]).first()[0] == "und"
 
 
+def test_language_models_match_a_plain_calculation(spark):
+    texts = {"x": ["abab ba \ud55c\uae00", "abba \uae00\ud55c ab"], "y": ["bcbc \u00e9a", "cab abc", "cc"]}
+    rows = [(k, text, lang) for lang, own in texts.items() for k, text in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(1)
+    identify = language_models.train(docs, calibration=0)
+
+    def plain(counts, gram):
+        """Interpolated Kneser-Ney probability of the last character of ``gram``."""
+        if not gram:
+            return 1 / 65536
+        own = {g: n for g, n in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+        lower = plain(counts, gram[1:])
+        if not own:
+            return lower
+        return (max(own.get(gram, 0) - 0.75, 0) + 0.75 * len(own) * lower) / sum(own.values())
+
+    models = {}
+    for lang, own in texts.items():
+        text = " " + "  ".join(own) + " "
+        counts = {4: Counter(text[i:i + 4] for i in range(len(text) - 3))}
+        for order in (3, 2, 1):
+            counts[order] = Counter(g[1:] for g in counts[order + 1])
+        models[lang] = counts
+    tried = ["abab", "cab \u00e9", "zz \ud55c", "b" * 50]
+    found = spark.createDataFrame([(t,) for t in tried], "text string").select("text", identify("text").alias("f")).collect()
+    for text, f in found:
+        padded = f"  {text} "
+        grams = [padded[i:i + 4] for i in range(len(padded) - 3)]
+        entropy = {lang: -sum(math.log(plain(counts, g)) for g in grams) / len(grams) for lang, counts in models.items()}
+        assert f.lang == min(entropy, key=entropy.get)
+        assert f.entropy == pytest.approx(entropy[f.lang], rel=1e-5)
+
+
 def test_page_text_drops_marked_and_repeated_parts(spark):
     notice = "All visitors of this site agree to the rules that we post here today"
     page = ("<html><head><title>t</title><script>a('</p>')</script></head><body><nav><a>Home</a></nav><div>{notice}</div>"
