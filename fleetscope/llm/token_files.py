@@ -107,7 +107,7 @@ def write_token_files(docs: DataFrame, folder: str, model: str, end_id: int) ->
     ``model`` is the content of a ``tokenizer.json``; ``end_id`` closes every
     document, so a null or empty text is that id alone. Null ids come first,
     and equal ids follow the order of their texts. Returns the manifest:
-    ``part, ids_file, width, docs, tokens, start``.
+    ``part, ids_file, width, docs, null_ids, tokens, start``.
     """
     path = f"{local_path(folder)}/tokens-{uuid.uuid4().hex}"
     width = np.uint16 if Tokenizer.from_str(model).get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else np.uint32
@@ -119,7 +119,7 @@ def write_token_files(docs: DataFrame, folder: str, model: str, end_id: int) ->
         name = f"{path}/{task.partitionId():06d}-{task.taskAttemptId()}"
         os.makedirs(path, exist_ok=True)
         encoder, end = _encoder(model, width), np.array([end_id], dtype=width).tobytes()
-        count = tokens = 0
+        count = tokens = null_ids = 0
         with open(f"{name}.ids", "wb") as ids, open(f"{name}.ends", "wb") as ends, open(f"{name}.docs", "wb") as keys:
             for batch in batches:
                 for k in range(0, len(batch), 500):
@@ -128,13 +128,15 @@ def write_token_files(docs: DataFrame, folder: str, model: str, end_id: int) ->
                     ids.write(b"".join(chain.from_iterable((f, end) for f in found)))
                     stops = tokens + np.cumsum([len(f) // size + 1 for f in found], dtype=np.int64)
                     ends.write(stops.tobytes())
-                    keys.write(part.column(0).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64).tobytes())
+                    null_ids += part.column(0).null_count
+                    keys.write(part.column(0).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).tobytes())
                     count, tokens = count + len(found), int(stops[-1])
         if count:
             yield pa.RecordBatch.from_pydict({"part": pa.array([task.partitionId()], pa.int32()), "ids_file": [name],
-                                              "width": pa.array([size], pa.int32()), "docs": [count], "tokens": [tokens]})
+                                              "width": pa.array([size], pa.int32()), "docs": [count],
+                                              "null_ids": [null_ids], "tokens": [tokens]})
 
-    schema = "part int, ids_file string, width int, docs long, tokens long"
+    schema = "part int, ids_file string, width int, docs long, null_ids long, tokens long"
     parts = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
              .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
              .mapInArrow(write, schema).collect())  # one row per part, not per document
@@ -166,12 +168,12 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                 data = np.ascontiguousarray(ids[begin: stops[-1]], dtype="<u4")
                 offsets = pa.py_buffer(((stops - begin) * 4).astype(np.int32).tobytes())
                 binary = pa.Array.from_buffers(pa.binary(), last - first, [None, offsets, pa.py_buffer(data)])
-                own = np.array(keys[first:last])
+                null = np.arange(first, last) < part["null_ids"]  # they come first
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(own, mask=own == -1), pa.array(part["start"] + stops[:-1]), pa.array(np.diff(stops)), binary],
+                    [pa.array(np.array(keys[first:last]), mask=null), pa.array(part["start"] + stops[:-1]), pa.array(np.diff(stops)), binary],
                     names=["doc_id", "start", "n_tokens", "ids"])
                 first = last
 
     files = manifest.repartitionByRange(max(1, manifest.count()), "part")
-    return files.select("ids_file", "width", "start").mapInArrow(
+    return files.select("ids_file", "width", "null_ids", "start").mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids binary")

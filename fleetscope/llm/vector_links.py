@@ -40,6 +40,7 @@ def table_shape(vectors: int, cosine: float, miss: float) -> tuple[int, int]:
 def _matrix(column: pa.Array) -> np.ndarray:
     """Unit vectors as rows; the array holds lists of one length."""
     rows = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)  # squares of very large or small components leave the range
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -70,7 +71,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, miss: float = 1e-6) -
     usable = F.expr("""embedding is not null and size(embedding) > 0
         and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))
         and exists(embedding, x -> x <> 0)""")
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    # single-precision vectors travel as they are; tasks widen them for the cosine
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    kind = kind if kind == "array<float>" else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
     classes = stored(rows.filter(usable).filter("vec_id is not null").groupBy("embedding")
                      .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vector-classes")
     bits, tables = table_shape(classes.count(), cosine, miss)
@@ -90,7 +94,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, miss: float = 1e-6) -
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "codes"])
 
     coded = classes.select("node", "embedding", "copies").mapInArrow(
-        code, "node long, embedding array<double>, copies long, codes array<int>")
+        code, f"node long, embedding {kind}, copies long, codes array<int>")
     entries = coded.withColumn("size", F.size("embedding")).select("*", F.posexplode("codes").alias("t", "code"))
     crowds = stored(entries.groupBy("t", "code", "size").agg(F.count("*").alias("n")).filter("n > 1")
                     .select("t", "code", "size", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")),

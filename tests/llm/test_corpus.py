@@ -96,6 +96,12 @@ def test_near_vectors_match_brute_force(spark):
         assert (r.n_links, r.component_id, r.kept) == (degree, label.get(r.vec_id, r.vec_id), label.get(r.vec_id, r.vec_id) == r.vec_id)
 
 
+def test_vectors_of_extreme_length_link(spark):
+    rows = [(1, [3.0, 4.0]), (2, [3e200, 4e200]), (3, [3e-200, 4e-200]), (4, [-3e200, 4e200]), (5, [0.0, 5e-324])]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4), 5: (0, 5)}
+
+
 def test_byte_pairs_match_the_tokenizer(spark, odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     known, model = Tokenizer.from_file(path), bpe.read_model(path)
@@ -121,6 +127,14 @@ def test_token_files_round_trip(spark, odd):
         start += len(ids)
 
 
+def test_token_files_tell_null_ids_from_negative_ones(spark):
+    model = bpe.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    table = docs(spark, [(i, "a", "a") for i in (-1, None, -5, 0, None)])
+    manifest = token_files.write_token_files(table, checkpoint_root(spark), model, end_id=2)
+    found = sorted(token_files.read_token_files(manifest).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == [None, None, -5, -1, 0]
+
+
 def test_pieces_match_the_tokenizer():
     model = bpe.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     draw = random.Random(1)
