@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.llm.shared import stored
+from fleetscope.llm.shared import bases, stored
 
 #: Documents of a source whose order is worked out in one task.
 RUN = 2_000
@@ -70,6 +70,23 @@ def due_time(share: Column, slope: Column) -> Column:
         2 * share / (start + F.sqrt(F.greatest(start * start + 4 * slope * share, F.lit(0.0)))))
 
 
+def training_order(planned: DataFrame) -> DataFrame:
+    """Sort the turns of all sources by time.
+
+    ``planned`` has ``row, source, begin, size, times``. Returns ``row`` and
+    ``positions``, the words trained on before each of the row's turns. Turns
+    due at the same time follow each other by source. Running sums are taken
+    per stretch of time and added up, so no task sees all turns.
+    """
+    order = ("time", "source", "begin")
+    turns = planned.select("row", "source", "begin", "size", F.explode("times").alias("time"))
+    turns = stored(turns.repartitionByRange(*order).withColumn("task", F.spark_partition_id()), "mix-order")
+    ahead = bases(turns.groupBy("task").agg(F.sum("size").alias("words")), "words")
+    inside = Window.partitionBy("task").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = turns.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(F.broadcast(ahead), "task")
+    return placed.groupBy("row").agg(F.sort_array(F.collect_list(F.col("base") + F.col("inside"))).alias("positions"))
+
+
 def training_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total: float = 1.5, repeats: int = 2,
                   slopes: Sequence[float] = (-0.5, 0.0, 0.5)) -> DataFrame:
     """Decide how often and when each document is trained on.
@@ -77,10 +94,12 @@ def training_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total:
     ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are
     ignored. Returns one row per input row: ``doc_id``, ``source``, ``size``
     (words), ``source_size``, ``target`` (words to take from its source),
-    ``taken`` (its words times its turns) and ``times`` (one entry per turn,
-    0 to 1, ascending). Null and empty texts have size 0 and no turn. Equal
-    rows are ordered among themselves by content, so reruns agree. ``slopes``
-    tilt the schedules of the sources in turn: below 0 a source comes early.
+    ``taken`` (its words times its turns), ``times`` (one entry per turn,
+    0 to 1, ascending) and ``positions`` (words trained on before each turn;
+    sorting turns by it gives the order of training). Null and empty texts have
+    size 0 and no turn. Equal rows are ordered among themselves by content, so
+    reruns agree. ``slopes`` tilt the schedules of the sources in turn: below 0
+    a source comes early.
     """
     rows = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                               F.xxhash64("doc_id", "text", F.lit("order")).alias("draw")), "mix-sizes")
@@ -109,5 +128,8 @@ def training_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total:
     turns = F.filter(F.array(*[F.col("begin") + F.col("source_size") * k for k in range(repeats)]),
                      lambda c: (F.col("size") > 0) & (c + F.col("size") / 2 <= F.col("target")))
     times = F.transform(turns, lambda c: due_time(c / F.col("target"), F.col("slope")))
-    return begun.withColumn("times", times).select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.size("times")).alias("taken"), "times")
+    planned = stored(begun.select("doc_id", "source", "size", "source_size", "target", "begin", times.alias("times"),
+                                  F.monotonically_increasing_id().alias("row")), "mix-times")
+    return planned.join(training_order(planned), "row", "left").select(
+        "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.size("times")).alias("taken"), "times",
+        F.coalesce("positions", F.array().cast("array<long>")).alias("positions"))

@@ -159,6 +159,25 @@ def test_mix_fills_targets_and_repeats_no_more_than_twice(spark, odd):
     assert training_plan(odd).count() == odd.count() and training_plan(odd.limit(0)).count() == 0
 
 
+def test_mix_puts_the_turns_of_all_sources_in_one_order(spark):
+    rows = [(i, prose(i, 1 + i % 30), f"s{i % 3}") for i in range(3000)] + [(7, prose(7), "s1")] * 2 + [(None, "", None), (None, None, "s0")]
+    plan = training_plan(docs(spark, rows).repartition(5)).collect()
+    assert len(plan) == len(rows) and all(len(r.positions) == len(r.times) for r in plan)
+    turns = sorted((p, t, r.source, r.size) for r in plan for p, t in zip(r.positions, r.times))
+    words = 0
+    for position, _, _, size in turns:
+        assert position == words
+        words += size
+    assert words == sum(r.taken for r in plan) and [t for _, t, _, _ in turns] == sorted(t for _, t, _, _ in turns)
+    # at both ends of training, sources have the weights that their schedules name there
+    targets = {r.source: r.target for r in plan if r.source}
+    for end, part in ((0, turns[:len(turns) // 20]), (1, turns[-(len(turns) // 20):])):
+        due = {s: targets[s] * (1 + slope * (2 * end - 1)) for s, slope in (("s0", -0.5), ("s1", 0.0), ("s2", 0.5))}
+        for source in due:
+            share = sum(size for _, _, s, size in part if s == source) / sum(size for _, _, _, size in part)
+            assert share == pytest.approx(due[source] / sum(due.values()), abs=0.05)
+
+
 def test_recurring_lines_stay_in_the_first_document(spark, odd):
     rows = [(i, f"{prose(i)}\nOrder {i} shipped to user{i}@mail.example on day {i}\n", "s") for i in range(12)] + [(50, "Order 9 shipped to a@b on day 1", "s")]
     table = docs(spark, rows)
