op12_sequence_packing: move only the ids near a cut between tasks

Symptom: Packing documents into sequences shuffled as many bytes as it read, so network and disk use grew with the whole corpus.
Evidence: Of 512 MB shuffled for 0.51 GB of documents, 496 MB were token ids on their way to the join with the pieces, which only need check sums.
Fix: A sequence can overrun only by a few tokens for each of its documents, so all earlier tokens are summed up where they are stored and only the last ids are joined. Documents that fit no pattern may be cut anywhere and still send all ids after their whole sequences.
Effect: at 0.6 GB of input CPU 789 -> 461 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.23 GB, longest task 53 -> 28 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 4123 -> 3230 s, shuffle 6.04 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 12.16 -> 12.20 GB, longest task 101 -> 70 s, peak JVM execution memory of a task 136 -> 151 MB; with hot keys, at 0.6 GB of input CPU 318 -> 314 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -132,14 +132,33 @@ def pack_sequences(docs: DataFrame, model: str, end_id: int, length: int = 4096)
                     names=["task", "row", "doc_id", "tokens", "units", "nth", "ids"])
                 row += len(ids)
 
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Check sums of all tokens that cannot be cut, per full length, and the ids of those that can."""
+        for batch in batches:
+            task, row, tokens, units = (batch.column(k).to_numpy() for k in ("task", "row", "tokens", "units"))
+            alone = (task > alone_task[units]) | (task == alone_task[units]) & (row >= alone_row[units])
+            kept = np.maximum(tokens - tokens % length, np.where(alone, 0, tokens - overrun[units]))
+            sums, ends = [], []
+            for i, k in zip(batch.column("ids"), kept.tolist()):
+                ids = np.frombuffer(i.as_buffer(), dtype=width)
+                sums.append([zlib.crc32(ids[at: min(at + length, k)].astype("<u4")) for at in range(0, len(ids), length)])
+                ends.append(ids[k:].tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(k) for k in ("task", "row", "doc_id", "tokens")), pa.array(sums, pa.list_(pa.int64())),
+                 pa.array(ends, pa.binary())], names=["task", "row", "doc_id", "tokens", "sums", "last_ids"])
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pieces = batch.column("pieces")
             counts = pieces.value_lengths().to_numpy(zero_copy_only=False)
             owner, flat = np.repeat(np.arange(len(batch)), counts), pieces.flatten()
             start, tokens, sequence, offset = (flat.field(k).to_numpy() for k in range(4))
-            ids = [np.frombuffer(i.as_buffer(), dtype=width) for i in batch.column("ids")]
-            sums = [zlib.crc32(ids[o][s: s + n].astype("<u4")) for o, s, n in zip(owner.tolist(), start.tolist(), tokens.tolist())]
+            last = [np.frombuffer(i.as_buffer(), dtype=width) for i in batch.column("last_ids")]
+            known, total, sums = batch.column("sums").to_pylist(), batch.column("tokens").to_pylist(), []
+            for o, s, n in zip(owner.tolist(), start.tolist(), tokens.tolist()):
+                at = s - total[o] + len(last[o])  # in the last ids
+                before = 0 if s % length else known[o][s // length]
+                sums.append(zlib.crc32(last[o][max(at, 0): max(at + n, 0)].astype("<u4"), before))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(owner)), pa.array(start), pa.array(tokens), pa.array(sums, pa.int64()),
                  batch.column("tokens").take(pa.array(owner)), pa.array(sequence), pa.array(offset)],
@@ -159,7 +178,9 @@ def pack_sequences(docs: DataFrame, model: str, end_id: int, length: int = 4096)
 
     # which ranks of each class go to which pattern
     slots, ranks, first = [], np.zeros(CLASSES, dtype=np.int64), 0
+    overrun = np.zeros(CLASSES, dtype=np.int64)  # tokens at the end of a document that its sequence may have no room for
     for pattern, times in plan:
+        overrun[pattern > 0] = np.maximum(overrun[pattern > 0], pattern.sum() * (unit - 1))
         for c in np.flatnonzero(pattern).tolist():
             slots.append((c, int(ranks[c]), int(ranks[c] + pattern[c] * times), first, int(pattern[c])))
             ranks[c] += pattern[c] * times
@@ -173,6 +194,11 @@ def pack_sequences(docs: DataFrame, model: str, end_id: int, length: int = 4096)
                       F.expr("first + (rank - from_rank) div each").alias("sequence_id")))
     ranked = stored(ranked, "packing-ranks")
 
+    # from these on, the documents of a class have no pattern and may be cut anywhere
+    alone_task, alone_row = np.full((2, CLASSES), np.iinfo(np.int64).max)
+    for row in ranked.filter("sequence_id IS NULL").groupBy("units").agg(F.min(F.struct("task", "row")).alias("first")).collect():
+        alone_task[row.units], alone_row[row.units] = row.first
+
     # documents of a pattern stand by size; what reaches beyond the sequence is loose
     before = Window.partitionBy("sequence_id").orderBy(F.desc("units"), "rank").rowsBetween(Window.unboundedPreceding, -1)
     placed = (ranked.filter("sequence_id IS NOT NULL")
@@ -220,6 +246,8 @@ def pack_sequences(docs: DataFrame, model: str, end_id: int, length: int = 4096)
     pieces = placed.filter("length > 0").select("task", "row", "start", "length", "sequence_id", "offset")
     pieces = pieces.unionByName(full).unionByName(parts).groupBy("task", "row").agg(
         F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
-    return encoded.select("task", "row", "doc_id", "tokens", "ids").join(pieces, ["task", "row"]).select(
-        "doc_id", "tokens", "ids", "pieces").mapInArrow(
+    # few ids move to the pieces: most tokens are summed up where they lie
+    short = encoded.select("task", "row", "doc_id", "tokens", "units", "ids").mapInArrow(
+        shorten, "task long, row long, doc_id long, tokens long, sums array<long>, last_ids binary")
+    return short.join(pieces, ["task", "row"]).select("doc_id", "tokens", "sums", "last_ids", "pieces").mapInArrow(
         digest, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")

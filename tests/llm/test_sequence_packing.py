@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
 from itertools import product
@@ -64,3 +65,30 @@ def test_every_token_lies_in_one_piece(spark, length):
     assert all(s == length or s < length and s & (s - 1) == 0 for s in sizes) and sum(s < length for s in sizes) < 13
     assert sorted(sequences) == list(range(len(sizes)))
     assert pack_sequences(frame.limit(0), model, 2, length).count() == 0
+
+
+@pytest.mark.parametrize("words", [0, 90, 150, 255, 700])
+def test_documents_that_fit_no_pattern_are_cut_anywhere(spark, words):
+    with open(MODEL, encoding="utf-8") as file:
+        model = file.read()
+    text = " ".join(("river stone light of the and paper cloud " * words).split()[:words])
+    ids = np.array([*Tokenizer.from_str(model).encode(text, add_special_tokens=False).ids, 2], dtype="<u4")
+    found = pack_sequences(spark.createDataFrame([(None, text)] * 30, "doc_id long, text string").repartition(3), model, 2, 256).collect()
+    assert all(p.doc_id is None and p.ids_crc32 == zlib.crc32(ids[p.start: p.start + p.length].tobytes()) for p in found)
+    covered = np.zeros(len(ids), dtype=int)
+    for p in found:
+        covered[p.start: p.start + p.length] += 1
+    assert (covered == 30).all()
+
+
+def test_ids_stay_where_they_are_but_for_those_near_a_cut(spark, capsys):
+    with open(MODEL, encoding="utf-8") as file:
+        model = file.read()
+    docs = spark.createDataFrame([(k, "river stone " * k) for k in range(300)], "doc_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # joins as on large tables
+    try:
+        pack_sequences(docs, model, 2, 256).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = re.findall(r"\) (?:Broadcast)?Exchange\s*\nInput.*", capsys.readouterr().out)
+    assert any("last_ids#" in m for m in moved) and not any(re.search(r"\bids#", m) for m in moved)
